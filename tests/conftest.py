@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import sys
 import tempfile
@@ -82,6 +83,8 @@ def normalise(rows) -> list[tuple]:
     """Rows as comparable tuples (floats rounded to 9 places), sorted."""
 
     def cell(v):
+        if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+            return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         if isinstance(v, float):
             return round(v, 9)
         if isinstance(v, list):

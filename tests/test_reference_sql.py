@@ -51,3 +51,35 @@ def test_table_matches_reference(spark, tables_medium, name):
     want = duckdb_rows(tables_medium, UNORDERED[name])
     assert len(got) == len(want)
     assert normalise(got) == normalise(want)
+
+
+REPORTS = {
+    "typed_staging": ref.TYPED_STAGING,
+    "check_required_columns": ref.CHECK_REQUIRED_COLUMNS,
+    "rejected_rows": ref.REJECTED_ROWS,
+    "duplicate_match_report": ref.DUPLICATE_MATCH_REPORT,
+    "stage_label_report": ref.STAGE_LABEL_REPORT,
+    "team_initials_conflicts": ref.TEAM_INITIALS_CONFLICTS,
+    "official_country_conflicts": ref.OFFICIAL_COUNTRY_CONFLICTS,
+    "table_row_counts": ref.TABLE_ROW_COUNTS,
+    "flat_match_view": ref.FLAT_MATCH_VIEW,
+    "official_appearances": ref.OFFICIAL_APPEARANCES,
+    "official_workload": ref.OFFICIAL_WORKLOAD,
+    "team_edition_standings": ref.TEAM_EDITION_STANDINGS,
+    "team_career_summary": ref.TEAM_CAREER_SUMMARY,
+    "edition_summary": ref.EDITION_SUMMARY,
+    "head_to_head_records": ref.HEAD_TO_HEAD_RECORDS,
+    "venue_usage": ref.VENUE_USAGE,
+    "scoreline_distribution": ref.SCORELINE_DISTRIBUTION,
+    "halftime_comebacks": ref.HALFTIME_COMEBACKS,
+    "home_advantage_by_edition": ref.HOME_ADVANTAGE_BY_EDITION,
+    "edition_leading_teams": ref.EDITION_LEADING_TEAMS,
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_report_matches_reference(spark, tables_medium, name):
+    got = spark_rows(getattr(jobs, name)(spark, tables_medium))
+    want = duckdb_rows(tables_medium, REPORTS[name])
+    assert len(got) == len(want)
+    assert normalise(got) == normalise(want)

@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import analyses
+from pyspark.sql import functions as F
+
+from touchline.operators.relational import union_all
+from touchline.plans import analyses, reports, staging_reports
 from touchline.plans.model import (
     build_cities as _build_cities,
     build_editions as _build_editions,
@@ -21,10 +24,18 @@ from touchline.plans.model import (
     build_teams as _build_teams,
     build_venues as _build_venues,
 )
-from touchline.plans.rebuild import stored_model
+from touchline.plans.rebuild import (
+    REJECTED_ROWS,
+    full_rebuild as _full_rebuild,
+    remember_model,
+    stored_model,
+    stored_model_and_folder,
+    table_row_counts as _table_row_counts,
+)
 from touchline.plans.schema import Model
 from touchline.plans.sides import named_sides
 from touchline.sources.staging import read_match_rows
+from touchline.sources.tables import new_run_folder
 
 
 def model_from_tables(spark: SparkSession, tables_dir: str) -> Model:
@@ -155,3 +166,168 @@ def lowest_attendance_editions(spark: SparkSession, tables_dir: str) -> DataFram
 def best_group_stage_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 teams by group-stage wins, given six group-stage matches."""
     return analyses.best_group_stage_teams(model_from_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- rebuild and checks
+
+
+def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild all seven tables into a new run folder and report each table's row count.
+
+    Fails before writing anything if a team name carries two sets of initials.
+    The new model becomes the one later jobs of this session read.
+    """
+    model, folder = _full_rebuild(spark, read_match_rows(spark, tables_dir))
+    remember_model(spark, tables_dir, model, folder)
+    return _table_row_counts(model)
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each of the seven model tables."""
+    return _table_row_counts(model_from_tables(spark, tables_dir))
+
+
+def all_analyses_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the model, run the fifteen analyses, write each result, report row counts."""
+    model, folder = _full_rebuild(spark, read_match_rows(spark, tables_dir))
+    remember_model(spark, tables_dir, model, folder)
+    out = new_run_folder(spark, "analyses", root=None)
+    counts = []
+    for name, analysis in analyses.ANALYSES.items():
+        path = f"{out}/{name}"
+        analysis(model).write.mode("errorifexists").parquet(path)
+        counts.append(
+            spark.read.parquet(path)
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("analysis"), "row_count")
+        )
+    return union_all(counts)
+
+
+def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows that did not become matches, with the first reason; stored beside the model."""
+    _, folder = stored_model_and_folder(spark, tables_dir)
+    return spark.read.parquet(f"{folder}/{REJECTED_ROWS}")
+
+
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary and unique key values that occur more than once (none on a sound model)."""
+    return reports.check_unique_keys(model_from_tables(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphaned references per foreign key (nine zeros on a sound model)."""
+    return reports.check_foreign_keys(model_from_tables(spark, tables_dir))
+
+
+def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL and blank cell counts of every raw staging column."""
+    return staging_reports.check_required_columns(read_match_rows(spark, tables_dir))
+
+
+def typed_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staging row trimmed and typed by numeric prefix."""
+    return staging_reports.typed_staging(read_match_rows(spark, tables_dir))
+
+
+def duplicate_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match ids repeated on several staging rows, with how many versions disagree."""
+    return staging_reports.duplicate_match_report(read_match_rows(spark, tables_dir))
+
+
+def stage_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage label spellings, row counts and their group-stage or final status."""
+    return staging_reports.stage_label_report(read_match_rows(spark, tables_dir))
+
+
+def team_initials_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team names carrying more than one set of initials."""
+    return staging_reports.team_initials_conflicts(read_match_rows(spark, tables_dir))
+
+
+def official_country_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Officials whose cells give more than one country."""
+    return staging_reports.official_country_conflicts(read_match_rows(spark, tables_dir))
+
+
+def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team names that differ only in case, Unicode form or white space."""
+    return staging_reports.team_name_variants(read_match_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- model reports
+
+
+def flat_match_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One denormalised row per match with names instead of ids."""
+    return reports.flat_match_view(model_from_tables(spark, tables_dir))
+
+
+def official_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per match and official role."""
+    return reports.official_appearances(model_from_tables(spark, tables_dir))
+
+
+def official_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches officiated per official and role, with editions covered."""
+    return reports.official_workload(model_from_tables(spark, tables_dir))
+
+
+def team_edition_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and edition: results, goals and points."""
+    return reports.team_edition_standings(model_from_tables(spark, tables_dir))
+
+
+def team_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time record of every team."""
+    return reports.team_career_summary(model_from_tables(spark, tables_dir))
+
+
+def edition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per edition."""
+    return reports.edition_summary(model_from_tables(spark, tables_dir))
+
+
+def head_to_head_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head-to-head record of every pair of distinct teams that met."""
+    return reports.head_to_head_records(model_from_tables(spark, tables_dir))
+
+
+def venue_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per venue: matches, editions and attendance figures."""
+    return reports.venue_usage(model_from_tables(spark, tables_dir))
+
+
+def scoreline_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of each full-time score per stage kind."""
+    return reports.scoreline_distribution(model_from_tables(spark, tables_dir))
+
+
+def halftime_comebacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams that turned half-time deficits into wins or leads into defeats."""
+    return reports.halftime_comebacks(model_from_tables(spark, tables_dir))
+
+
+def home_advantage_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of home wins, draws and away wins per edition."""
+    return reports.home_advantage_by_edition(model_from_tables(spark, tables_dir))
+
+
+def edition_leading_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-scoring team or teams of each edition."""
+    return reports.edition_leading_teams(model_from_tables(spark, tables_dir))
+
+
+def approx_teams_per_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct teams per edition (HyperLogLog++)."""
+    return reports.approx_teams_per_edition(model_from_tables(spark, tables_dir))
+
+
+def attendance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of known attendance per edition."""
+    return reports.attendance_quantiles(model_from_tables(spark, tables_dir))
+
+
+def sample_matches_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 10% Bernoulli sample of matches."""
+    return reports.sample_matches_by_edition(model_from_tables(spark, tables_dir))

@@ -26,9 +26,13 @@ from touchline.plans.model import (
     team_initials_variants,
 )
 from touchline.plans.schema import TABLE_NAMES, Model
+from touchline.plans.staging_reports import rejected_rows
 from touchline.sources.staging import read_match_rows, table_path
 from touchline.sources.tables import new_run_folder, write_table
 
+# Folder, beside the seven tables, that holds the staging rows that did not become matches.
+REJECTED_ROWS = "rejected_rows"
+
 # How many conflicting team names an error message lists.
 MAX_NAMED_CONFLICTS = 20
 
@@ -68,7 +72,9 @@ def materialize_model(raw: DataFrame, folder: str) -> Model:
     matches = write_table(
         build_matches(raw, editions, stages, cities, venues, teams, officials), f"{folder}/matches"
     )
-    return Model(editions, cities, venues, teams, officials, stages, matches)
+    model = Model(editions, cities, venues, teams, officials, stages, matches)
+    rejected_rows(raw, model).write.mode("errorifexists").parquet(f"{folder}/{REJECTED_ROWS}")
+    return model
 
 
 def table_row_counts(model: Model) -> DataFrame:
@@ -88,7 +94,7 @@ def full_rebuild(spark: SparkSession, staging: DataFrame, folder: str | None = N
 
 
 _lock = threading.Lock()
-_stored: dict[tuple, Model] = {}
+_stored: dict[tuple, tuple[Model, str]] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
@@ -101,8 +107,8 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in files))
 
 
-def stored_model(spark: SparkSession, tables_dir: str) -> Model:
-    """The model of the staging table in ``tables_dir``, rebuilt once per session.
+def stored_model_and_folder(spark: SparkSession, tables_dir: str) -> tuple[Model, str]:
+    """The model of the staging table in ``tables_dir`` and its folder, rebuilt once per session.
 
     Later calls in the same session reuse the stored tables as long as the
     staging files (names, sizes, modification times) are unchanged.
@@ -110,8 +116,21 @@ def stored_model(spark: SparkSession, tables_dir: str) -> Model:
     path = table_path(tables_dir, "match_rows")
     key = (spark.sparkContext.applicationId, path, _fingerprint(spark, path))
     with _lock:
-        model = _stored.get(key)
-        if model is None:
-            model, _ = full_rebuild(spark, read_match_rows(spark, tables_dir))
-            _stored[key] = model
-        return model
+        found = _stored.get(key)
+        if found is None:
+            found = full_rebuild(spark, read_match_rows(spark, tables_dir))
+            _stored[key] = found
+        return found
+
+
+def stored_model(spark: SparkSession, tables_dir: str) -> Model:
+    """The stored model of the staging table in ``tables_dir`` (see :func:`stored_model_and_folder`)."""
+    return stored_model_and_folder(spark, tables_dir)[0]
+
+
+def remember_model(spark: SparkSession, tables_dir: str, model: Model, folder: str) -> None:
+    """Make a freshly rebuilt model the one later jobs of this session reuse."""
+    path = table_path(tables_dir, "match_rows")
+    key = (spark.sparkContext.applicationId, path, _fingerprint(spark, path))
+    with _lock:
+        _stored[key] = (model, folder)

@@ -304,3 +304,215 @@ SELECT s.match_id, s.year, s.stage, s.team, o.team AS opponent, s.is_home, s.goa
        s.won, s.lost, s.attendance, s.win_note
 FROM sides s JOIN teams o ON o.team_id = s.opponent_id
 """)
+
+_RAW_COLUMNS = [
+    "year", "datetime", "stage", "stadium", "city", "home_team_name", "home_team_goals",
+    "away_team_goals", "away_team_name", "win_conditions", "attendance", "half_time_home_goals",
+    "half_time_away_goals", "referee", "assistant_1", "assistant_2", "round_id", "match_id",
+    "home_team_initials", "away_team_initials",
+]
+
+
+def _blank(x: str) -> str:
+    return f"({x} IS NULL OR trim({x}, ' ') = '')"
+
+
+TYPED_STAGING = f"""
+SELECT source_order, {_int('year')} AS year, nullif({_t('datetime')}, '') AS kickoff_text,
+  nullif({_t('stage')}, '') AS stage, nullif({_t('stadium')}, '') AS stadium, nullif({_t('city')}, '') AS city,
+  nullif({_t('home_team_name')}, '') AS home_team, nullif({_t('home_team_initials')}, '') AS home_initials,
+  nullif({_t('away_team_name')}, '') AS away_team, nullif({_t('away_team_initials')}, '') AS away_initials,
+  {_int('home_team_goals')} AS home_goals, {_int('away_team_goals')} AS away_goals,
+  {_int('half_time_home_goals')} AS home_ht_goals, {_int('half_time_away_goals')} AS away_ht_goals,
+  {_real('attendance')} AS attendance, nullif({_t('win_conditions')}, '') AS win_note,
+  nullif({_t('referee')}, '') AS referee, nullif({_t('assistant_1')}, '') AS assistant_1,
+  nullif({_t('assistant_2')}, '') AS assistant_2, {_int('round_id')} AS round_id,
+  {_int('match_id')} AS match_id, received_at
+FROM match_rows
+"""
+
+CHECK_REQUIRED_COLUMNS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(count(*) FILTER (WHERE {_blank(c)}) AS BIGINT) AS blank_count FROM match_rows"
+    for c in _RAW_COLUMNS
+)
+
+REJECTED_ROWS = with_model(f"""
+, flagged AS (
+  SELECT r.source_order, r.match_id AS raw_match_id, {_int('r.match_id')} AS mid,
+    CASE WHEN {_blank('r.match_id')} OR {_blank('r.year')} THEN 'blank_key'
+         WHEN NOT EXISTS (SELECT 1 FROM editions e WHERE e.year = {_int('r.year')})
+           OR NOT EXISTS (SELECT 1 FROM stages s WHERE s.stage = {_t('r.stage')})
+           OR NOT EXISTS (SELECT 1 FROM venues v JOIN cities c USING (city_id)
+                          WHERE v.venue = {_t('r.stadium')} AND c.city = {_t('r.city')})
+           OR NOT EXISTS (SELECT 1 FROM teams t WHERE t.team = {_t('r.home_team_name')})
+           OR NOT EXISTS (SELECT 1 FROM teams t WHERE t.team = {_t('r.away_team_name')})
+           THEN 'unresolved_dimension'
+         WHEN {_int('r.home_team_goals')} IS NULL OR {_int('r.away_team_goals')} IS NULL THEN 'null_goals'
+    END AS reason
+  FROM raw r
+)
+SELECT source_order, raw_match_id AS match_id,
+  coalesce(reason, CASE WHEN source_order <> (SELECT min(f2.source_order) FROM flagged f2
+                                              WHERE f2.reason IS NULL AND f2.mid = f.mid)
+                        THEN 'duplicate_key' END) AS reason
+FROM flagged f
+WHERE reason IS NOT NULL OR source_order <> (SELECT min(f2.source_order) FROM flagged f2
+                                             WHERE f2.reason IS NULL AND f2.mid = f.mid)
+""")
+
+_VERSION = ", ".join(f"coalesce({_t(c)}, chr(0))" for c in _RAW_COLUMNS)
+_VERSION_NULLS = " || ".join(f"CASE WHEN {c} IS NULL THEN '1' ELSE '0' END" for c in _RAW_COLUMNS)
+
+DUPLICATE_MATCH_REPORT = f"""
+SELECT {_int('match_id')} AS match_id, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT ({_VERSION}, {_VERSION_NULLS})) AS BIGINT) AS versions,
+  min(source_order) AS first_source_order
+FROM match_rows WHERE {_filled('match_id')}
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+STAGE_LABEL_REPORT = f"""
+SELECT {_t('stage')} AS stage, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT stage) AS BIGINT) AS raw_variants,
+  {_t('stage')} IN ({GROUP_STAGE_LIST}) AS is_group_stage, {_t('stage')} = 'Final' AS is_final
+FROM match_rows WHERE {_filled('stage')} GROUP BY 1
+"""
+
+TEAM_INITIALS_CONFLICTS = f"""
+WITH pairs AS (
+  SELECT {_t('home_team_name')} AS team, {_t('home_team_initials')} AS initials FROM match_rows WHERE {_filled('home_team_name')}
+  UNION ALL
+  SELECT {_t('away_team_name')}, {_t('away_team_initials')} FROM match_rows WHERE {_filled('away_team_name')})
+SELECT team, CAST(count(DISTINCT coalesce(initials, chr(0) || 'null')) AS BIGINT) AS variants
+FROM pairs GROUP BY team HAVING variants > 1
+"""
+
+OFFICIAL_COUNTRY_CONFLICTS = with_model("""
+SELECT official, list_sort(list(DISTINCT country)) AS countries, CAST(count(*) AS BIGINT) AS cells
+FROM official_split GROUP BY official HAVING count(DISTINCT country) >= 2
+""")
+
+TABLE_ROW_COUNTS = with_model("""
+SELECT 'editions' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM editions
+UNION ALL SELECT 'cities', count(*) FROM cities UNION ALL SELECT 'venues', count(*) FROM venues
+UNION ALL SELECT 'teams', count(*) FROM teams UNION ALL SELECT 'officials', count(*) FROM officials
+UNION ALL SELECT 'stages', count(*) FROM stages UNION ALL SELECT 'matches', count(*) FROM matches
+""")
+
+FULL_REBUILD = TABLE_ROW_COUNTS
+
+FLAT_MATCH_VIEW = with_model("""
+SELECT m.match_id, m.year, m.stage, v.venue, c.city, h.team AS home_team, h.initials AS home_initials,
+  a.team AS away_team, a.initials AS away_initials, o1.official AS referee, o1.country AS referee_country,
+  o2.official AS assistant_1, o3.official AS assistant_2, m.kickoff_text, m.home_goals, m.away_goals,
+  m.home_ht_goals, m.away_ht_goals, m.attendance, m.win_note
+FROM match_years m JOIN venues v USING (venue_id) JOIN cities c ON c.city_id = v.city_id
+JOIN teams h ON h.team_id = m.home_team_id JOIN teams a ON a.team_id = m.away_team_id
+LEFT JOIN officials o1 ON o1.official_id = m.referee_id
+LEFT JOIN officials o2 ON o2.official_id = m.assistant1_id
+LEFT JOIN officials o3 ON o3.official_id = m.assistant2_id
+""")
+
+_APPEARANCES = """
+appearances AS (
+  SELECT m.match_id, m.year, 'referee' AS role, m.referee_id AS official_id FROM match_years m WHERE m.referee_id IS NOT NULL
+  UNION ALL SELECT m.match_id, m.year, 'assistant_1', m.assistant1_id FROM match_years m WHERE m.assistant1_id IS NOT NULL
+  UNION ALL SELECT m.match_id, m.year, 'assistant_2', m.assistant2_id FROM match_years m WHERE m.assistant2_id IS NOT NULL
+)"""
+
+OFFICIAL_APPEARANCES = with_model(f""", {_APPEARANCES.strip()}
+SELECT a.match_id, a.role, o.official, o.country FROM appearances a JOIN officials o USING (official_id)
+""")
+
+OFFICIAL_WORKLOAD = with_model(f""", {_APPEARANCES.strip()}
+SELECT o.official, a.role, CAST(count(*) AS BIGINT) AS matches, CAST(count(DISTINCT a.year) AS BIGINT) AS editions,
+  min(a.year) AS first_year, max(a.year) AS last_year
+FROM appearances a JOIN officials o USING (official_id) GROUP BY o.official, a.role
+""")
+
+TEAM_EDITION_STANDINGS = with_model("""
+SELECT team, year, CAST(count(*) AS BIGINT) AS played, CAST(count(*) FILTER (WHERE won) AS BIGINT) AS won,
+  CAST(count(*) FILTER (WHERE goals_for = goals_against) AS BIGINT) AS drawn,
+  CAST(count(*) FILTER (WHERE lost) AS BIGINT) AS lost,
+  CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against,
+  CAST(3 * count(*) FILTER (WHERE won) + count(*) FILTER (WHERE goals_for = goals_against) AS BIGINT) AS points
+FROM sides GROUP BY team, year
+""")
+
+TEAM_CAREER_SUMMARY = with_model("""
+SELECT team, CAST(count(DISTINCT year) AS BIGINT) AS editions, min(year) AS first_year, max(year) AS last_year,
+  CAST(count(*) AS BIGINT) AS played, CAST(count(*) FILTER (WHERE won) AS BIGINT) AS won,
+  CAST(count(*) FILTER (WHERE goals_for = goals_against) AS BIGINT) AS drawn,
+  CAST(count(*) FILTER (WHERE lost) AS BIGINT) AS lost,
+  CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against,
+  CAST(count(*) FILTER (WHERE stage = 'Final') AS BIGINT) AS finals
+FROM sides GROUP BY team
+""")
+
+EDITION_SUMMARY = with_model("""
+SELECT m.year, CAST(count(*) AS BIGINT) AS matches, CAST(sum(home_goals + away_goals) AS BIGINT) AS goals,
+  CAST(count(*) FILTER (WHERE home_goals = away_goals) AS BIGINT) AS draws,
+  (SELECT CAST(count(DISTINCT s.team_id) AS BIGINT) FROM sides s WHERE s.year = m.year) AS teams,
+  CAST(count(*) FILTER (WHERE stage = 'Final') AS BIGINT) AS finals,
+  CAST(count(attendance) AS BIGINT) AS attendance_known,
+  CAST(sum(CAST(attendance AS DECIMAL(38,6))) AS DOUBLE) AS total_attendance,
+  CAST(sum(CAST(attendance AS DECIMAL(38,6))) AS DOUBLE) / nullif(count(attendance), 0) AS avg_attendance
+FROM match_years m GROUP BY m.year
+""")
+
+HEAD_TO_HEAD_RECORDS = with_model("""
+, games AS (
+  SELECT ta.team AS team_a, tb.team AS team_b,
+    CASE WHEN ta.team_id = m.home_team_id THEN m.home_goals ELSE m.away_goals END AS ag,
+    CASE WHEN ta.team_id = m.home_team_id THEN m.away_goals ELSE m.home_goals END AS bg
+  FROM matches m
+  JOIN teams ta ON ta.team_id IN (m.home_team_id, m.away_team_id)
+  JOIN teams tb ON tb.team_id IN (m.home_team_id, m.away_team_id) AND tb.team > ta.team
+  WHERE m.home_team_id <> m.away_team_id)
+SELECT team_a, team_b, CAST(count(*) AS BIGINT) AS meetings,
+  CAST(count(*) FILTER (WHERE ag > bg) AS BIGINT) AS team_a_wins, CAST(count(*) FILTER (WHERE ag < bg) AS BIGINT) AS team_b_wins,
+  CAST(count(*) FILTER (WHERE ag = bg) AS BIGINT) AS draws, CAST(sum(ag) AS BIGINT) AS team_a_goals, CAST(sum(bg) AS BIGINT) AS team_b_goals
+FROM games GROUP BY team_a, team_b
+""")
+
+VENUE_USAGE = with_model("""
+SELECT v.venue, c.city, CAST(count(*) AS BIGINT) AS matches, CAST(count(DISTINCT m.year) AS BIGINT) AS editions,
+  CAST(count(m.attendance) AS BIGINT) AS attendance_known,
+  CAST(sum(CAST(m.attendance AS DECIMAL(38,6))) AS DOUBLE) AS total_attendance, max(m.attendance) AS max_attendance
+FROM match_years m JOIN venues v USING (venue_id) JOIN cities c ON c.city_id = v.city_id
+GROUP BY v.venue, c.city
+""")
+
+_KIND = f"CASE WHEN stage IN ({GROUP_STAGE_LIST}) THEN 'group' WHEN stage = 'Final' THEN 'final' ELSE 'other' END"
+
+SCORELINE_DISTRIBUTION = with_model(f"""
+SELECT {_KIND} AS stage_kind, home_goals, away_goals, CAST(count(*) AS BIGINT) AS matches,
+  count(*) / sum(count(*)) OVER (PARTITION BY {_KIND}) AS share
+FROM match_years GROUP BY 1, 2, 3
+""")
+
+HALFTIME_COMEBACKS = with_model("""
+SELECT team, CAST(count(*) AS BIGINT) AS matches,
+  CAST(count(*) FILTER (WHERE ht_for < ht_against AND won) AS BIGINT) AS comebacks,
+  CAST(count(*) FILTER (WHERE ht_for > ht_against AND lost) AS BIGINT) AS collapses
+FROM sides WHERE ht_for IS NOT NULL AND ht_against IS NOT NULL GROUP BY team
+HAVING comebacks + collapses >= 1
+""")
+
+HOME_ADVANTAGE_BY_EDITION = with_model(f"""
+SELECT year, CAST(count(*) AS BIGINT) AS matches,
+  CAST(count(*) FILTER (WHERE home_goals > away_goals) AS BIGINT) AS home_wins,
+  CAST(count(*) FILTER (WHERE home_goals = away_goals) AS BIGINT) AS draws,
+  CAST(count(*) FILTER (WHERE home_goals < away_goals) AS BIGINT) AS away_wins,
+  {_round_half_up('count(*) FILTER (WHERE home_goals > away_goals)', 'count(*)', 1, 100)} AS home_win_pct,
+  {_round_half_up('count(*) FILTER (WHERE home_goals = away_goals)', 'count(*)', 1, 100)} AS draw_pct,
+  {_round_half_up('count(*) FILTER (WHERE home_goals < away_goals)', 'count(*)', 1, 100)} AS away_win_pct
+FROM match_years GROUP BY year
+""")
+
+EDITION_LEADING_TEAMS = with_model("""
+, per AS (SELECT year, team, CAST(sum(goals_for) AS BIGINT) AS goals FROM sides GROUP BY year, team),
+ranked AS (SELECT *, max(goals) OVER (PARTITION BY year) AS best FROM per)
+SELECT year, team, goals, CAST(count(*) OVER (PARTITION BY year) AS BIGINT) AS teams_tied
+FROM ranked WHERE goals = best
+""")

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.relational import union_all
-from touchline.plans import analyses, reports, staging_reports
+from touchline.plans import analyses, registers, reports, staging_reports
+from touchline.plans.incremental import append_delivery, copy_model, staging_after
+from touchline.sources import deliveries
 from touchline.plans.model import (
     build_cities as _build_cities,
     build_editions as _build_editions,
@@ -34,7 +36,7 @@ from touchline.plans.rebuild import (
 )
 from touchline.plans.schema import Model
 from touchline.plans.sides import named_sides
-from touchline.sources.staging import read_match_rows
+from touchline.sources.staging import read_match_rows, read_table
 from touchline.sources.tables import new_run_folder
 
 
@@ -331,3 +333,61 @@ def attendance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_matches_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 10% Bernoulli sample of matches."""
     return reports.sample_matches_by_edition(model_from_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- deliveries and registers
+
+
+def ingest_csv_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse delivery lines into staging records by each file's header.
+
+    Writes the staged records and the quarantined lines (wrong field count,
+    with file and line) to a new run folder and returns the staged records.
+    """
+    classified = deliveries.classify_lines(read_table(spark, tables_dir, "match_csv_lines"))
+    out = new_run_folder(spark, "deliveries")
+    deliveries.records_by_header(classified).write.mode("errorifexists").parquet(f"{out}/records")
+    deliveries.quarantined_lines(classified).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/records")
+
+
+def delivery_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery file: lines, records, blank, malformed and repeated lines, header order, CRLF."""
+    classified = deliveries.classify_lines(read_table(spark, tables_dir, "match_csv_lines"))
+    return deliveries.delivery_file_summary(classified)
+
+
+def incremental_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the CSV deliveries to a copy of the model built from the staging table.
+
+    Only new dimension members and new matches are appended; existing rows never
+    change, and running the load again with the same delivery adds nothing.
+    """
+    model = model_from_tables(spark, tables_dir)
+    folder = new_run_folder(spark, "incremental")
+    copy_model(model, folder)
+    raw = read_match_rows(spark, tables_dir)
+    last = raw.agg(F.coalesce(F.max("source_order"), F.lit(0))).first()[0]
+    classified = deliveries.classify_lines(read_table(spark, tables_dir, "match_csv_lines"))
+    incoming = staging_after(last, deliveries.records_by_header(classified))
+    return append_delivery(spark, folder, incoming)
+
+
+def merge_team_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The team register with new staging teams appended; written to a new run folder."""
+    merged = registers.merge_team_register(
+        read_table(spark, tables_dir, "team_register"), read_match_rows(spark, tables_dir)
+    )
+    out = new_run_folder(spark, "team_register")
+    merged.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def merge_official_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The official register after inserting new and updating changed officials; written to a new run folder."""
+    merged = registers.merge_official_register(
+        read_table(spark, tables_dir, "official_register"), read_match_rows(spark, tables_dir)
+    )
+    out = new_run_folder(spark, "official_register")
+    merged.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -83,3 +83,26 @@ def test_report_matches_reference(spark, tables_medium, name):
     want = duckdb_rows(tables_medium, REPORTS[name])
     assert len(got) == len(want)
     assert normalise(got) == normalise(want)
+
+
+STREAMS = {
+    "stream_new_matches": ref.STREAM_NEW_MATCHES,
+    "stream_quarantine": ref.STREAM_QUARANTINE,
+    "stream_team_goal_totals": ref.STREAM_TEAM_GOAL_TOTALS,
+    "stream_hourly_arrivals": ref.STREAM_HOURLY_ARRIVALS,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_final_result_matches_reference(spark, tables_medium, name):
+    got = spark_rows(getattr(jobs, name)(spark, tables_medium))
+    want = duckdb_rows(tables_medium, STREAMS[name])
+    assert len(got) == len(want)
+    assert normalise(got) == normalise(want)
+
+
+def test_stream_keeps_plus_quarantine_cover_every_row(spark, tables_medium):
+    kept = jobs.stream_new_matches(spark, tables_medium).count()
+    quarantined = jobs.stream_quarantine(spark, tables_medium).count()
+    staged = spark.read.parquet(f"{tables_medium}/match_rows.parquet").count()
+    assert kept + quarantined == staged

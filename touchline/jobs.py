@@ -37,6 +37,8 @@ from touchline.plans.rebuild import (
 from touchline.plans.schema import Model
 from touchline.plans.sides import named_sides
 from touchline.sources.staging import read_match_rows, read_table
+from touchline.streaming import arrivals
+from touchline.streaming import matches as streams
 from touchline.sources.tables import new_run_folder
 
 
@@ -391,3 +393,49 @@ def merge_official_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_folder(spark, "official_register")
     merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- streams
+
+# The staging table's file inside a folder of tables, streamed as a landing zone.
+STAGING_FILE = "match_rows.parquet"
+
+
+def stream_new_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the staging table as a stream and return each match id's first usable arrival."""
+    folder = new_run_folder(spark, "stream_intake")
+    matches_path, _ = streams.run_match_intake(spark, tables_dir, folder, STAGING_FILE)
+    return spark.read.parquet(matches_path).select(
+        "match_id",
+        "year",
+        "stage",
+        "home_team",
+        "away_team",
+        "home_goals",
+        "away_goals",
+        "attendance",
+        "received_at",
+    )
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the staging table as a stream and return every row diverted to quarantine."""
+    folder = new_run_folder(spark, "stream_intake")
+    _, quarantine_path = streams.run_match_intake(spark, tables_dir, folder, STAGING_FILE)
+    return spark.read.parquet(quarantine_path)
+
+
+def stream_team_goal_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-team match and goal totals over the streamed, deduplicated matches."""
+    folder = new_run_folder(spark, "stream_totals")
+    matches_path, _ = streams.run_match_intake(spark, tables_dir, folder, STAGING_FILE)
+    totals_path = streams.run_team_totals(spark, matches_path, folder)
+    return streams.latest_team_totals(spark, totals_path)
+
+
+def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows per UTC hour of arrival, counted by a windowed stream."""
+    folder = new_run_folder(spark, "stream_hourly")
+    closed_path, watermark = arrivals.run_hourly_arrivals(spark, tables_dir, folder, STAGING_FILE)
+    staging = read_match_rows(spark, tables_dir)
+    return arrivals.final_hourly_counts(spark, staging, closed_path, watermark)

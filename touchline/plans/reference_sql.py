@@ -516,3 +516,54 @@ ranked AS (SELECT *, max(goals) OVER (PARTITION BY year) AS best FROM per)
 SELECT year, team, goals, CAST(count(*) OVER (PARTITION BY year) AS BIGINT) AS teams_tied
 FROM ranked WHERE goals = best
 """)
+
+_STREAM_CHECKED = f"""
+checked AS (
+  SELECT source_order, received_at,
+    CASE WHEN {' AND '.join(f'{c} IS NULL' for c in _RAW_COLUMNS)} THEN 'empty_row'
+         WHEN {_blank('match_id')} OR {_blank('year')} THEN 'blank_key'
+         WHEN {_blank('stage')} OR {_blank('stadium')} OR {_blank('city')}
+              OR {_blank('home_team_name')} OR {_blank('away_team_name')} THEN 'missing_field'
+         WHEN {_int('home_team_goals')} IS NULL OR {_int('away_team_goals')} IS NULL THEN 'null_goals'
+    END AS reason,
+    {_int('match_id')} AS match_id, {_int('year')} AS year, {_t('stage')} AS stage,
+    {_t('home_team_name')} AS home_team, {_t('away_team_name')} AS away_team,
+    {_int('home_team_goals')} AS home_goals, {_int('away_team_goals')} AS away_goals,
+    {_real('attendance')} AS attendance
+  FROM match_rows
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY received_at, source_order) AS rn
+  FROM checked WHERE reason IS NULL
+)"""
+
+STREAM_NEW_MATCHES = f"""WITH {_STREAM_CHECKED.strip()}
+SELECT match_id, year, stage, home_team, away_team, home_goals, away_goals, attendance, received_at
+FROM ranked WHERE rn = 1
+"""
+
+STREAM_QUARANTINE = f"""WITH {_STREAM_CHECKED.strip()}
+SELECT source_order, received_at, reason FROM checked WHERE reason IS NOT NULL
+UNION ALL
+SELECT source_order, received_at, 'repeat' FROM ranked WHERE rn > 1
+"""
+
+STREAM_TEAM_GOAL_TOTALS = f"""WITH {_STREAM_CHECKED.strip()},
+kept AS (SELECT * FROM ranked WHERE rn = 1),
+entries AS (
+  SELECT home_team AS team, home_goals AS gf, away_goals AS ga FROM kept
+  UNION ALL
+  SELECT away_team, away_goals, home_goals FROM kept WHERE away_team <> home_team
+)
+SELECT team, CAST(count(*) AS BIGINT) AS matches, CAST(sum(gf) AS BIGINT) AS goals_for,
+       CAST(sum(ga) AS BIGINT) AS goals_against
+FROM entries GROUP BY team
+"""
+
+_ALL_NULL = " AND ".join(f"{c} IS NULL" for c in _RAW_COLUMNS)
+
+STREAM_HOURLY_ARRIVALS = f"""
+SELECT date_trunc('hour', received_at) AS window_start, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {_ALL_NULL}) AS BIGINT) AS empty_rows
+FROM match_rows GROUP BY 1
+"""

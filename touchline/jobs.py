@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.relational import union_all
-from touchline.plans import analyses, registers, reports, staging_reports
+from touchline.plans import analyses, rankings, registers, reports, staging_reports
 from touchline.plans.incremental import append_delivery, copy_model, staging_after
 from touchline.sources import deliveries
 from touchline.plans.model import (
@@ -439,3 +439,21 @@ def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     closed_path, watermark = arrivals.run_hourly_arrivals(spark, tables_dir, folder, STAGING_FILE)
     staging = read_match_rows(spark, tables_dir)
     return arrivals.final_hourly_counts(spark, staging, closed_path, watermark)
+
+
+# ---------------------------------------------------------------- graphs and sequences
+
+
+def team_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the 'played each other' graph."""
+    return rankings.team_components(model_from_tables(spark, tables_dir))
+
+
+def team_strength_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stationary link score of every team on the who-beat-whom graph."""
+    return rankings.team_strength_rank(model_from_tables(spark, tables_dir))
+
+
+def longest_unbeaten_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's longest run of matches without a defeat."""
+    return rankings.longest_unbeaten_runs(model_from_tables(spark, tables_dir))

@@ -51,3 +51,15 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 def read_model(spark: SparkSession, folder: str) -> Model:
     """The seven tables stored under ``folder``."""
     return Model(**{name: spark.read.parquet(f"{folder}/{name}") for name in TABLE_NAMES})
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when the cluster names none, one under the output root."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = _setting(spark, "spark.checkpoint.dir")
+    target = configured or f"{output_root(spark)}/touchline/checkpoints"
+    sc.setCheckpointDir(target)
+    return sc.getCheckpointDir()

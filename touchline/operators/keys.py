@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.sources.tables import ensure_checkpoint_dir
+
 _PART = "_range_part"
 _POS = "_range_pos"
 _SIZE = "_range_size"
@@ -42,7 +44,13 @@ def assign_dense_ids(
         .withColumn(_PART, F.spark_partition_id())
     )
     base = F.col(_PART).cast("bigint") * F.lit(1 << 33)
-    local = ranged.withColumn(_POS, F.monotonically_increasing_id() - base + F.lit(1))
+    # Range bounds come from sampling the input, which need not repeat exactly
+    # if the input is recomputed; the numbered rows are read twice below
+    # (sizes and ids), so they are checkpointed once to keep both consistent.
+    ensure_checkpoint_dir(spark)
+    local = ranged.withColumn(_POS, F.monotonically_increasing_id() - base + F.lit(1)).checkpoint(
+        eager=True
+    )
     sizes = local.groupBy(_PART).agg(F.max(_POS).alias(_SIZE))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))

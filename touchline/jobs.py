@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.relational import union_all
-from touchline.plans import analyses, rankings, registers, reports, staging_reports
+from touchline.plans import analyses, learning, linking, rankings, registers, reports, staging_reports
 from touchline.plans.incremental import append_delivery, copy_model, staging_after
 from touchline.sources import deliveries
 from touchline.plans.model import (
@@ -457,3 +457,23 @@ def team_strength_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def longest_unbeaten_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's longest run of matches without a defeat."""
     return rankings.longest_unbeaten_runs(model_from_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- learned estimates and linking
+
+
+def outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome probabilities for every match of the latest edition, learned from earlier ones."""
+    return learning.outcome_model(model_from_tables(spark, tables_dir))
+
+
+def attendance_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance estimates where it is unknown or held out for checking."""
+    return learning.attendance_imputation(model_from_tables(spark, tables_dir))
+
+
+def fuzzy_team_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links from staging team names to register teams, exact, normalised or fuzzy."""
+    return linking.fuzzy_team_matching(
+        read_table(spark, tables_dir, "team_register"), read_match_rows(spark, tables_dir)
+    )

@@ -24,6 +24,16 @@ def read_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "match_rows")
 
 
+# Marker the CSV reader gives a quoted empty field, so that it can be told
+# apart from an empty unquoted field (which the reader makes NULL).
+QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+
+
+def _cell(name: str):
+    value = F.col(name).cast("string")
+    return F.when(value == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(value)
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load flat CSV files with a header row as a staging table.
 
@@ -38,11 +48,14 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", QUOTED_EMPTY)
         .csv(path)
     )
     by_header = dict(zip(CSV_HEADERS, RAW_TEXT_COLUMNS))
     cols = [
-        (F.col(f"`{h}`").cast("string") if h in raw.columns else F.lit(None).cast("string")).alias(c)
+        (_cell(f"`{h}`") if h in raw.columns else F.lit(None).cast("string")).alias(c)
         for h, c in by_header.items()
     ]
     ordered = raw.select(

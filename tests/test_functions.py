@@ -80,3 +80,34 @@ def test_insert_if_absent_and_group_minimum(spark):
     df = spark.createDataFrame([("t", 2002, 1), ("t", 2002, 2), ("t", 2006, 3)], "team string, year int, m int")
     kept = rows_at_group_min(df, ["team"], "year").orderBy("m").collect()
     assert [r["m"] for r in kept] == [1, 2]
+
+
+def test_longest_runs_stitch_across_many_partitions_for_a_hot_key(spark):
+    import random
+
+    from touchline.operators.runs import longest_runs
+
+    rng = random.Random(11)
+    rows = []
+    for key, n, p_break in (("hot", 4000, 0.03), ("cold", 40, 0.3), ("lost", 5, 1.0)):
+        for i in range(n):
+            rows.append((key, i // 50, i, rng.random() < p_break))
+    df = spark.createDataFrame(rows, "k string, year int, id int, brk boolean")
+    got = {
+        r["k"]: (r["longest_run"], r["run_start"], r["run_end"])
+        for r in longest_runs(df, "k", ["year", "id"], "brk", "id", num_partitions=37).collect()
+    }
+    want = {}
+    for key in ("hot", "cold", "lost"):
+        seq = sorted((y, i, b) for k, y, i, b in rows if k == key)
+        best, length, start, out = 0, 0, None, (0, None, None)
+        for _, i, b in seq:
+            if b:
+                length = 0
+                continue
+            start = i if length == 0 else start
+            length += 1
+            if length > best:
+                best, out = length, (length, start, i)
+        want[key] = out
+    assert got == want

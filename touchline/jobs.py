@@ -346,10 +346,13 @@ def ingest_csv_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the staged records and the quarantined lines (wrong field count,
     with file and line) to a new run folder and returns the staged records.
     """
-    classified = deliveries.classify_lines(read_table(spark, tables_dir, "match_csv_lines"))
+    classified = deliveries.classify_lines(read_table(spark, tables_dir, "match_csv_lines")).persist()
     out = new_run_folder(spark, "deliveries")
-    deliveries.records_by_header(classified).write.mode("errorifexists").parquet(f"{out}/records")
-    deliveries.quarantined_lines(classified).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    try:
+        deliveries.records_by_header(classified).write.mode("errorifexists").parquet(f"{out}/records")
+        deliveries.quarantined_lines(classified).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{out}/records")
 
 

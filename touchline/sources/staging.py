@@ -16,7 +16,21 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table by name from a folder of tables."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A table stored as one unsplittable file is read by a single task, leaving
+    the rest of the cluster idle for all the per-row parsing that follows.
+    Large tables arrive in many splits and are returned unchanged, so they
+    never pay for the extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

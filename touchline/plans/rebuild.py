@@ -10,7 +10,9 @@ anything is written.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from touchline.plans.model import (
 from touchline.plans.schema import TABLE_NAMES, Model
 from touchline.plans.staging_reports import rejected_rows
 from touchline.sources.staging import read_match_rows, table_path
-from touchline.sources.tables import new_run_folder, write_table
+from touchline.sources.tables import ensure_checkpoint_dir, new_run_folder, write_table
 
 # Folder, beside the seven tables, that holds the staging rows that did not become matches.
 REJECTED_ROWS = "rejected_rows"
@@ -61,14 +63,36 @@ def check_initials(raw: DataFrame) -> None:
 
 
 def materialize_model(raw: DataFrame, folder: str) -> Model:
-    """Build the seven tables from ``raw`` and store them under ``folder`` (which must be new)."""
+    """Build the seven tables from ``raw`` and store them under ``folder`` (which must be new).
+
+    The dimensions do not depend on one another (venues aside, which follow
+    their cities), so they are submitted as concurrent Spark jobs: each is a
+    small distinct-and-number job that alone would leave most task slots idle.
+    The fact table waits for all of them.
+    """
     check_initials(raw)
-    editions = write_table(build_editions(raw), f"{folder}/editions")
-    cities = write_table(build_cities(raw), f"{folder}/cities")
-    venues = write_table(build_venues(raw, cities), f"{folder}/venues")
-    teams = write_table(build_teams(raw), f"{folder}/teams")
-    officials = write_table(build_officials(raw), f"{folder}/officials")
-    stages = write_table(build_stages(raw), f"{folder}/stages")
+    ensure_checkpoint_dir(raw.sparkSession)
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        return write_table(df, f"{folder}/{name}")
+
+    def cities_then_venues() -> tuple[DataFrame, DataFrame]:
+        cities = store("cities", build_cities(raw))
+        return cities, store("venues", build_venues(raw, cities))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        jobs = {
+            "editions": lambda: store("editions", build_editions(raw)),
+            "cities_venues": cities_then_venues,
+            "teams": lambda: store("teams", build_teams(raw)),
+            "officials": lambda: store("officials", build_officials(raw)),
+            "stages": lambda: store("stages", build_stages(raw)),
+        }
+        inherit = inheritable_thread_target(raw.sparkSession)
+        running = {name: pool.submit(inherit(job)) for name, job in jobs.items()}
+        done = {name: future.result() for name, future in running.items()}
+    editions, teams, officials, stages = (done[n] for n in ("editions", "teams", "officials", "stages"))
+    cities, venues = done["cities_venues"]
     matches = write_table(
         build_matches(raw, editions, stages, cities, venues, teams, officials), f"{folder}/matches"
     )

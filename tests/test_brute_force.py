@@ -47,9 +47,8 @@ def test_team_components_match_union_find(spark, tables_medium):
     assert normalise(got) == normalise(want)
 
 
-def test_team_strength_rank_matches_dense_power_iteration(spark, tables_medium):
-    teams, _, matches = _model_rows(spark, tables_medium)
-    games = [m for m in matches if m["home_team_id"] != m["away_team_id"]]
+def _dense_link_scores(games):
+    """Power iteration on a dense loser -> winner matrix; returns {team_id: score}."""
     nodes = sorted({m["home_team_id"] for m in games} | {m["away_team_id"] for m in games})
     index = {t: i for i, t in enumerate(nodes)}
     n = len(nodes)
@@ -71,13 +70,68 @@ def test_team_strength_rank_matches_dense_power_iteration(spark, tables_medium):
             s = new
             break
         s = new
-    want = {teams[t]: s[index[t]] for t in nodes}
+    return {t: s[index[t]] for t in nodes}
+
+
+def test_team_strength_rank_matches_dense_power_iteration(spark, tables_medium):
+    teams, _, matches = _model_rows(spark, tables_medium)
+    games = [m for m in matches if m["home_team_id"] != m["away_team_id"]]
+    want = {teams[t]: score for t, score in _dense_link_scores(games).items()}
     got = {r["team"]: r["score"] for r in jobs.team_strength_rank(spark, tables_medium).collect()}
     assert set(got) == set(want)
     assert max(abs(got[t] - want[t]) for t in want) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_team_strength_by_edition_matches_one_graph_per_edition(spark, tables_small):
+    teams, years, matches = _model_rows(spark, tables_small)
+    per_edition = defaultdict(list)
+    for m in matches:
+        if m["home_team_id"] != m["away_team_id"]:
+            per_edition[m["edition_id"]].append(m)
+    want = {}
+    for edition_id, games in per_edition.items():
+        scores = _dense_link_scores(games)
+        for t, score in scores.items():
+            want[(years[edition_id], teams[t])] = (score, len(scores))
+    got = jobs.team_strength_by_edition(spark, tables_small).collect()
+    assert len(got) == len(want)
+    for r in got:
+        score, size = want[(r["year"], r["team"])]
+        assert abs(r["score"] - score) < 1e-9
+        assert r["edition_teams"] == size
+        assert abs(r["relative_score"] - score * size) < 1e-6
+
+
+def test_referee_home_bias_matches_plain_counts(spark, tables_medium):
+    model = jobs.model_from_tables(spark, tables_medium)
+    officials = {r["official_id"]: r["official"] for r in model.officials.collect()}
+    _, _, matches = _model_rows(spark, tables_medium)
+    edition_games, edition_home = defaultdict(int), defaultdict(int)
+    per_ref = defaultdict(lambda: defaultdict(lambda: [0, 0]))
+    for m in matches:
+        home_won = m["home_goals"] > m["away_goals"]
+        edition_games[m["edition_id"]] += 1
+        edition_home[m["edition_id"]] += home_won
+        if m["referee_id"] is not None:
+            cell = per_ref[m["referee_id"]][m["edition_id"]]
+            cell[0] += 1
+            cell[1] += home_won
+    want = {}
+    for ref, by_edition in per_ref.items():
+        games = sum(c[0] for c in by_edition.values())
+        home = sum(c[1] for c in by_edition.values())
+        expected = sum(c[0] * edition_home[e] / edition_games[e] for e, c in by_edition.items())
+        want[officials[ref]] = (games, len(by_edition), home, expected)
+    got = jobs.referee_home_bias(spark, tables_medium).collect()
+    assert {r["referee"] for r in got} == set(want)
+    for r in got:
+        games, editions, home, expected = want[r["referee"]]
+        assert (r["matches"], r["editions"], r["home_wins"]) == (games, editions, home)
+        assert abs(r["excess_home_wins"] - (home - expected)) <= 0.005 + 1e-9
+        assert abs(r["expected_home_win_pct"] - 100 * expected / games) <= 0.05 + 1e-9
+
+
 def test_longest_unbeaten_runs_match_sequential_scan(spark, tables_medium):
     sides = jobs.match_sides(spark, tables_medium).select("team", "year", "match_id", "lost").collect()
     per_team = defaultdict(list)

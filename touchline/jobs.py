@@ -277,6 +277,11 @@ def official_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.official_workload(model_from_tables(spark, tables_dir))
 
 
+def referee_home_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per referee: home win share refereed against the share of the editions worked in."""
+    return reports.referee_home_bias(model_from_tables(spark, tables_dir))
+
+
 def team_edition_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team and edition: results, goals and points."""
     return reports.team_edition_standings(model_from_tables(spark, tables_dir))
@@ -457,6 +462,11 @@ def team_strength_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.team_strength_rank(model_from_tables(spark, tables_dir))
 
 
+def team_strength_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link score of every team within each edition it played in."""
+    return rankings.team_strength_by_edition(model_from_tables(spark, tables_dir))
+
+
 def longest_unbeaten_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's longest run of matches without a defeat."""
     return rankings.longest_unbeaten_runs(model_from_tables(spark, tables_dir))

@@ -1,17 +1,26 @@
 """Graph algorithms on edge DataFrames: connected components and a link score.
 
 Both iterate DataFrame rounds until convergence and cut the lineage with
-``checkpoint()`` (which writes to the cluster's ``spark.checkpoint.dir``), so
-neither the plan nor any single task grows with the number of rounds.
+``checkpoint()`` or a table written under the cluster's
+``spark.checkpoint.dir``, so neither the plan nor any single task grows with
+the number of rounds.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.sources.tables import ensure_checkpoint_dir
+from touchline.sources.tables import ensure_checkpoint_dir, write_table
+
+# Group column standing for the whole graph when no grouping is asked for.
+_WHOLE = "_whole_graph"
 
+# Link-score rounds between convergence checks; each check is a Spark job of its own.
+_CHECK_EVERY = 5
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -86,46 +95,80 @@ def link_scores(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_rounds: int = 500,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Stationary link score (PageRank with uniform teleport and dangling mass spread evenly).
 
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and ``weight``.
-    Because the scores always sum to 1, the mass of nodes without outgoing
-    weight equals one minus the mass passed along edges, so each round needs a
-    single scalar from the cluster. Iterates until the L1 change is below
-    ``tolerance``. Returns ``node`` and ``score``.
+    With ``by``, both also carry those columns and every group is a graph of
+    its own, scored in the same rounds: one set of joins per round serves all
+    groups, so a thousand small graphs cost what one large graph does.
+
+    Because a group's scores always sum to 1, the mass of its nodes without
+    outgoing weight equals one minus the mass passed along edges, so each
+    round needs one number per group (a table as small as the group count).
+    Iterates until every group's L1 change is below ``tolerance``. Returns the
+    ``by`` columns, ``node`` and ``score``.
     """
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("score"))
-    out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    keys = list(by)
+    if not keys:
+        whole = link_scores(
+            nodes.withColumn(_WHOLE, F.lit(0)),
+            edges.withColumn(_WHOLE, F.lit(0)),
+            damping=damping,
+            tolerance=tolerance,
+            max_rounds=max_rounds,
+            by=[_WHOLE],
+        )
+        return whole.select("node", "score")
+    sizes = _checkpointed(nodes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    out = edges.groupBy(*keys, "src").agg(F.sum("weight").alias("out_weight"))
     shares = _checkpointed(
-        edges.groupBy("src", "dst")
+        edges.groupBy(*keys, "src", "dst")
         .agg(F.sum("weight").alias("w"))
-        .join(out, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("share"))
+        .join(out, [*keys, "src"])
+        .select(*keys, "src", "dst", (F.col("w") / F.col("out_weight")).alias("share"))
     )
-    scores = _checkpointed(nodes.select("node", F.lit(1.0 / n).alias("score")))
-    for _ in range(max_rounds):
+    scores = _checkpointed(
+        nodes.join(sizes, keys).select(*keys, "node", (F.lit(1.0) / F.col("_n")).alias("score"))
+    )
+    rounds_folder = f"{ensure_checkpoint_dir(nodes.sparkSession)}/link-scores-{uuid.uuid4().hex}"
+    for round_no in range(max_rounds):
         passed = (
-            shares.join(scores.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
+            shares.join(scores.withColumnRenamed("node", "src"), [*keys, "src"])
+            .groupBy(*keys, F.col("dst").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("passed"))
         )
-        with_passed = _checkpointed(
-            scores.join(passed, "node", "left").select(
-                "node", "score", F.coalesce(F.col("passed"), F.lit(0.0)).alias("passed")
-            )
+        # Stored as a table rather than checkpointed: a checkpoint keeps the
+        # size estimate of the plan it replaced, and with each round's joins
+        # multiplying estimates that number would grow without bound.
+        with_passed = write_table(
+            scores.join(passed, [*keys, "node"], "left").select(
+                *keys, "node", "score", F.coalesce(F.col("passed"), F.lit(0.0)).alias("passed")
+            ),
+            f"{rounds_folder}/round-{round_no}",
+        )
+        base = (
+            with_passed.groupBy(*keys)
+            .agg(F.sum("passed").alias("_total"))
+            .join(sizes, keys)
+            .select(*keys, ((F.lit(1.0) - F.lit(damping) * F.col("_total")) / F.col("_n")).alias("_base"))
         )
-        total_passed = with_passed.agg(F.sum("passed")).first()[0] or 0.0
-        base = (1.0 - damping * total_passed) / n
-        new_scores = with_passed.select(
+        new_scores = with_passed.join(base, keys).select(
+            *keys,
             "node",
-            (F.lit(damping) * F.col("passed") + F.lit(base)).alias("score"),
+            (F.lit(damping) * F.col("passed") + F.col("_base")).alias("score"),
             F.col("score").alias("old"),
         )
-        change = new_scores.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-        scores = new_scores.select("node", "score")
-        if change < tolerance:
+        scores = new_scores.select(*keys, "node", "score")
+        if (round_no + 1) % _CHECK_EVERY and round_no + 1 < max_rounds:
+            continue
+        change = (
+            new_scores.groupBy(*keys)
+            .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("_change"))
+            .agg(F.max("_change"))
+            .first()[0]
+        )
+        if change is None or change < tolerance:
             break
     return scores

@@ -154,6 +154,45 @@ def official_workload(m: Model) -> DataFrame:
     )
 
 
+def referee_home_bias(m: Model) -> DataFrame:
+    """Per referee: home win share of the matches refereed against the share expected.
+
+    A referee's expected home wins are, for each edition refereed in, the
+    matches refereed there times that edition's home win share, summed; so a
+    referee who worked in home-friendly editions is not flagged for it.
+    ``excess_home_wins`` is actual minus expected (positive leans home).
+    Counts are aggregated per (referee, edition) before the edition shares
+    (one row per edition) are joined in.
+    """
+    home_won = F.col("home_goals") > F.col("away_goals")
+    per_edition = m.matches.groupBy("edition_id").agg(
+        (F.count_if(home_won) / F.count(F.lit(1))).alias("edition_home_share")
+    )
+    per = (
+        m.matches.filter(F.col("referee_id").isNotNull())
+        .groupBy(F.col("referee_id").alias("official_id"), "edition_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(home_won).alias("h"))
+        .join(per_edition, "edition_id")
+        .groupBy("official_id")
+        .agg(
+            F.sum("n").cast("bigint").alias("matches"),
+            F.count(F.lit(1)).alias("editions"),
+            F.sum("h").cast("bigint").alias("home_wins"),
+            F.sum(F.col("n") * F.col("edition_home_share")).alias("expected"),
+        )
+    )
+    return per.join(m.officials, "official_id").select(
+        F.col("official").alias("referee"),
+        "country",
+        "matches",
+        "editions",
+        "home_wins",
+        half_up_ratio("home_wins", "matches", 1, scale=100).alias("home_win_pct"),
+        F.round(F.col("expected") * 100 / F.col("matches"), 1).alias("expected_home_win_pct"),
+        F.round(F.col("home_wins") - F.col("expected"), 2).alias("excess_home_wins"),
+    )
+
+
 def _record(prefix_played: str = "played"):
     drawn = F.col("goals_for") == F.col("goals_against")
     return [

@@ -92,3 +92,9 @@ def normalise(rows) -> list[tuple]:
         return v
 
     return sorted((tuple(cell(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="session")
+def tables_odd(data_root) -> str:
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return str(data_root / "odd")

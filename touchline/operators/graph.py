@@ -141,12 +141,15 @@ def link_scores(
         )
         # Stored as a table rather than checkpointed: a checkpoint keeps the
         # size estimate of the plan it replaced, and with each round's joins
-        # multiplying estimates that number would grow without bound.
+        # multiplying estimates that number would grow without bound. A round
+        # reads only the round before it, so two slots (this job's own
+        # folders) are reused in turn and the disk holds two rounds at most.
         with_passed = write_table(
             scores.join(passed, [*keys, "node"], "left").select(
                 *keys, "node", "score", F.coalesce(F.col("passed"), F.lit(0.0)).alias("passed")
             ),
-            f"{rounds_folder}/round-{round_no}",
+            f"{rounds_folder}/slot-{round_no % 2}",
+            mode="overwrite",
         )
         base = (
             with_passed.groupBy(*keys)

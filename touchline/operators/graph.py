@@ -130,48 +130,48 @@ def link_scores(
         .select(*keys, "src", "dst", (F.col("w") / F.col("out_weight")).alias("share"))
     )
     scores = _checkpointed(
-        nodes.join(sizes, keys).select(*keys, "node", (F.lit(1.0) / F.col("_n")).alias("score"))
+        nodes.join(sizes, keys).select(
+            *keys, "node", (F.lit(1.0) / F.col("_n")).alias("score"), "_n"
+        )
     )
     rounds_folder = f"{ensure_checkpoint_dir(nodes.sparkSession)}/link-scores-{uuid.uuid4().hex}"
     for round_no in range(max_rounds):
         passed = (
-            shares.join(scores.withColumnRenamed("node", "src"), [*keys, "src"])
+            shares.join(scores.select(*keys, F.col("node").alias("src"), "score"), [*keys, "src"])
             .groupBy(*keys, F.col("dst").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("passed"))
         )
+        with_passed = scores.join(passed, [*keys, "node"], "left").select(
+            *keys, "node", "score", "_n", F.coalesce(F.col("passed"), F.lit(0.0)).alias("passed")
+        )
+        base = with_passed.groupBy(*keys).agg(
+            ((F.lit(1.0) - F.lit(damping) * F.sum("passed")) / F.max("_n")).alias("_base")
+        )
         # Stored as a table rather than checkpointed: a checkpoint keeps the
         # size estimate of the plan it replaced, and with each round's joins
         # multiplying estimates that number would grow without bound. A round
         # reads only the round before it, so two slots (this job's own
         # folders) are reused in turn and the disk holds two rounds at most.
-        with_passed = write_table(
-            scores.join(passed, [*keys, "node"], "left").select(
-                *keys, "node", "score", F.coalesce(F.col("passed"), F.lit(0.0)).alias("passed")
+        stored = write_table(
+            with_passed.join(base, keys).select(
+                *keys,
+                "node",
+                (F.lit(damping) * F.col("passed") + F.col("_base")).alias("score"),
+                "_n",
+                F.col("score").alias("old"),
             ),
             f"{rounds_folder}/slot-{round_no % 2}",
             mode="overwrite",
         )
-        base = (
-            with_passed.groupBy(*keys)
-            .agg(F.sum("passed").alias("_total"))
-            .join(sizes, keys)
-            .select(*keys, ((F.lit(1.0) - F.lit(damping) * F.col("_total")) / F.col("_n")).alias("_base"))
-        )
-        new_scores = with_passed.join(base, keys).select(
-            *keys,
-            "node",
-            (F.lit(damping) * F.col("passed") + F.col("_base")).alias("score"),
-            F.col("score").alias("old"),
-        )
-        scores = new_scores.select(*keys, "node", "score")
+        scores = stored.select(*keys, "node", "score", "_n")
         if (round_no + 1) % _CHECK_EVERY and round_no + 1 < max_rounds:
             continue
         change = (
-            new_scores.groupBy(*keys)
+            stored.groupBy(*keys)
             .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("_change"))
             .agg(F.max("_change"))
             .first()[0]
         )
         if change is None or change < tolerance:
             break
-    return scores
+    return scores.select(*keys, "node", "score")

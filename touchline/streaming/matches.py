@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from touchline.functions import int_prefix, is_blank, real_prefix, trim_spaces
 from touchline.operators.keys import keep_first_per_key
 from touchline.plans.schema import RAW_TEXT_COLUMNS, STAGING_DDL
+from touchline.sources.staging import spread_small_input
 
 NEW_MATCHES_DDL = (
     "match_id bigint, year bigint, stage string, home_team string, away_team string, "
@@ -79,7 +80,7 @@ def validate(rows: DataFrame) -> DataFrame:
 
 def process_batch(spark: SparkSession, batch: DataFrame, matches_path: str, quarantine_path: str) -> None:
     """Append one micro-batch's new matches and quarantined rows (idempotent)."""
-    checked = validate(batch).persist()
+    checked = validate(spread_small_input(batch)).persist()
     try:
         usable = checked.filter(F.col("reason").isNull()).drop("reason")
         earliest = keep_first_per_key(usable, ["match_id"], ["received_at", "source_order"])

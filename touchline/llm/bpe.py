@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm.text_batches import TextSlice, schema_with, text_slices
 
@@ -43,6 +43,7 @@ class Vocabulary:
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in added.items())]:
             self.bytes[i] = token
         self.sizes = np.array([len(t) for t in self.bytes], dtype=np.int64)
+        self.partial = np.array([_is_partial(t) for t in self.bytes])
 
     def encode(self, text: bytes) -> np.ndarray:
         return self.encoding.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special=self.special)
@@ -51,6 +52,15 @@ class Vocabulary:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+def _is_partial(token: bytes) -> bool:
+    """True for a token that isn't made of whole characters."""
+    try:
+        token.decode()
+    except UnicodeDecodeError:
+        return True
+    return False
+
+
 def _shown_bytes() -> dict[str, int]:
     """The character by which tokenizer files show each byte: itself if printable, else one from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -63,6 +73,23 @@ def _vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
+class SharedVocabulary:
+    """A tokenizer file that the driver has read, for use in tasks."""
+
+    def __init__(self, definition):
+        self._definition = definition
+
+    def vocabulary(self) -> Vocabulary:
+        """The vocabulary, built once in each Python worker."""
+        return _vocabulary(self._definition.value)
+
+
+def load_vocabulary(spark: SparkSession, tokenizer_file: str) -> SharedVocabulary:
+    """Read a byte-level BPE tokenizer in JSON and send it to the tasks."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return SharedVocabulary(spark.sparkContext.broadcast(file.read()))
+
+
 class ChunkEncoder:
     """Encodes documents from chunks, remembering the chunks seen so far."""
 
@@ -144,12 +171,11 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     in a text become those tokens. NULL and empty texts give no tokens. Columns
     named as the new ones are replaced.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        shared = documents.sparkSession.sparkContext.broadcast(file.read())
+    shared = load_vocabulary(documents.sparkSession, tokenizer_file)
     rest = documents.drop("n_tokens", "token_ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(_vocabulary(shared.value))
+        encoder = ChunkEncoder(shared.vocabulary())
         for batch in batches:
             for part in text_slices(batch):
                 ids = list(encoder.encode(part))
@@ -162,12 +188,11 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with decoded_text, the text of its token_ids (NULL: empty), special tokens included."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        shared = encoded.sparkSession.sparkContext.broadcast(file.read())
+    shared = load_vocabulary(encoded.sparkSession, tokenizer_file)
     rest = encoded.drop("decoded_text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(shared.value)
+        vocabulary = shared.vocabulary()
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 own = batch.slice(first, 500)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, jaccard_join, quality_classifier, repeated_passages, sharding
+from touchline.llm import bpe, decontamination, fertility, jaccard_join, language_id, quality_classifier, repeated_passages, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_classifier.score(documents, quality_classifier.train(documents, labels)).select(
         "doc_id", _held_out(4, 2).alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")
     )
+
+
+def vocabulary_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of each document, and whether its tokens look like those of its language."""
+    rules = fertility.apply_rules(_table(spark, tables_dir, "documents"), _tokenizer_file())
+    return rules.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *fertility.MEASURES)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each text, by a model that saw no held-out document."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.train(documents.filter(~_held_out(5, 0)))
+    return language_id.identify(documents.select("doc_id", "text"), model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "lang_pred", "score", "rejected"
+    )

@@ -29,7 +29,7 @@ from touchline.sources.tables import new_run_folder, write_table
 
 ANCHOR_BYTES = 32
 PHRASE_BITS = 6  # phrases of 2**6 bytes on average
-REGIONS_PER_TASK = 20_000
+REGIONS_PER_TASK = 8_000
 
 
 def anchored_regions(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:

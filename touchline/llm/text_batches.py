@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 # White space as in the word pattern [^\x20\x09-\x0D]+.
 _SPACE = np.zeros(256, dtype=bool)

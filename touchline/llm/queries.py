@@ -12,7 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, fertility, jaccard_join, language_id, quality_classifier, repeated_passages, sharding
+from touchline.llm import bpe, decontamination, fertility, html_text, jaccard_join, language_id, quality_classifier
+from touchline.llm import repeated_passages, sharding, url_filter
+
+URL_RULES = (
+    url_filter.UrlRule("org", "/", "allow"),
+    url_filter.UrlRule("example.org", "/es/", "block"),
+    url_filter.UrlRule("example.org", "/en/1", "block"),
+    url_filter.UrlRule("com", "/fr/", "allow"),
+    url_filter.UrlRule("com", "/de/", "block"),
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +98,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(documents.select("doc_id", "text"), model).select(
         "doc_id", _held_out(5, 0).alias("held_out"), "lang_pred", "score", "rejected"
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = html_text.extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by URL_RULES or by what is mined from their verdicts."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")

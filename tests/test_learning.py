@@ -94,5 +94,26 @@ def test_fuzzy_matching_links_spelling_variants_without_all_pairs(spark):
     assert (links["COTE D'IVOIRE"]["team_id"], links["COTE D'IVOIRE"]["method"]) == (2, "normalized")
     assert links["Argentnia"]["team_id"] == 1
     assert links["Korea Republik"]["team_id"] == 3
-    assert (links["South Korea"]["team_id"], links["South Korea"]["method"]) == (3, "initials")
-    assert "Nowhere United" not in links
+    assert set(links) == {"Argentina", "COTE D'IVOIRE", "Argentnia", "Korea Republik"}
+
+
+def test_fuzzy_matching_leaves_look_alikes_alone(spark):
+    """Team names made up for this test: misspellings that must link, and other teams that must not."""
+    register = spark.createDataFrame(
+        [(1, "Marbellen", "MBL"), (2, "Ñodorra", "NOD"), (3, "Westerholt", "WES"), (4, "Norland", "NOR")],
+        "team_id bigint, team string, initials string",
+    )
+    misspelt = {"Marbelen": 1, "Westerhollt": 3, "Norlannd": 4}
+    others = ["Marber Lerellen", "Anri Kasika", "Osterholt", "Nordmark"]
+    raw = _staging(
+        spark,
+        [
+            ("Marbelen", "MBL", "Marber Lerellen", "MLE"),
+            ("Westerhollt", "WES", "Anri Kasika", "NOD"),
+            ("Norlannd", "NOR", "Osterholt", "OST"),
+            ("Nordmark", "NMK", "Nordmark", "NMK"),
+        ],
+    )
+    links = {r["staging_team"]: r["team_id"] for r in fuzzy_team_matching(register, raw).collect()}
+    assert links == misspelt
+    assert not set(links) & set(others)

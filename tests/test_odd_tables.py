@@ -46,8 +46,8 @@ def test_rebuild_refuses_conflicting_initials_naming_the_teams(spark, tables_odd
     assert conflicts
     with pytest.raises(InitialsConflictError) as raised:
         jobs.full_rebuild(spark, tables_odd)
-    assert raised.value.total == len(conflicts)
-    assert raised.value.teams == conflicts[: len(raised.value.teams)]
+    assert raised.value.teams == conflicts
+    assert all(repr(team) in str(raised.value) for team in conflicts)
 
 
 def test_build_teams_refuses_conflicting_initials(spark, tables_odd):

@@ -28,6 +28,7 @@ from touchline.plans.model import (
 )
 from touchline.plans.rebuild import (
     REJECTED_ROWS,
+    check_initials,
     full_rebuild as _full_rebuild,
     remember_model,
     stored_model,
@@ -36,10 +37,10 @@ from touchline.plans.rebuild import (
 )
 from touchline.plans.schema import Model
 from touchline.plans.sides import named_sides
-from touchline.sources.staging import read_match_rows, read_table
+from touchline.sources.staging import read_match_rows, read_table, table_path
 from touchline.streaming import arrivals
 from touchline.streaming import matches as streams
-from touchline.sources.tables import new_run_folder
+from touchline.sources.tables import lasting_folder, new_run_folder, publish, published, read_model, state_root
 
 
 def model_from_tables(spark: SparkSession, tables_dir: str) -> Model:
@@ -70,8 +71,10 @@ def build_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Teams dimension from home and away columns; fails on conflicting initials."""
-    return _build_teams(read_match_rows(spark, tables_dir))
+    """Teams dimension from home and away columns; fails on conflicting initials, naming all such teams."""
+    raw = read_match_rows(spark, tables_dir)
+    check_initials(raw)
+    return _build_teams(raw)
 
 
 def build_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,85 +371,84 @@ def delivery_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the CSV deliveries to a copy of the model built from the staging table.
+    """Append the CSV deliveries to the published model, or to a copy if there is no state folder.
 
     Only new dimension members and new matches are appended; existing rows never
     change, and running the load again with the same delivery adds nothing.
     """
-    model = model_from_tables(spark, tables_dir)
-    folder = new_run_folder(spark, "incremental")
-    copy_model(model, folder)
+    model, folder = stored_model_and_folder(spark, tables_dir)
+    lasting = state_root(spark) is not None
+    if not lasting:
+        folder = new_run_folder(spark, "incremental")
+        copy_model(model, folder)
     raw = read_match_rows(spark, tables_dir)
     last = raw.agg(F.coalesce(F.max("source_order"), F.lit(0))).first()[0]
     classified = deliveries.classify_lines(read_table(spark, tables_dir, "match_csv_lines"))
     incoming = staging_after(last, deliveries.records_by_header(classified))
-    return append_delivery(spark, folder, incoming)
+    added = append_delivery(spark, folder, incoming)
+    if lasting:
+        remember_model(spark, tables_dir, read_model(spark, folder), folder)
+    return added
+
+
+def _current_register(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The register as the last merge left it, or the given table before the first one."""
+    last = published(spark, name)
+    register = read_table(spark, tables_dir, name)
+    return spark.read.parquet(last).select(register.columns) if last else register
+
+
+def _store_register(spark: SparkSession, merged: DataFrame, name: str) -> DataFrame:
+    out = new_run_folder(spark, name)
+    merged.write.mode("errorifexists").parquet(out)
+    publish(spark, name, out)
+    return spark.read.parquet(out)
 
 
 def merge_team_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The team register with new staging teams appended; written to a new run folder."""
     merged = registers.merge_team_register(
-        read_table(spark, tables_dir, "team_register"), read_match_rows(spark, tables_dir)
+        _current_register(spark, tables_dir, "team_register"), read_match_rows(spark, tables_dir)
     )
-    out = new_run_folder(spark, "team_register")
-    merged.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return _store_register(spark, merged, "team_register")
 
 
 def merge_official_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The official register after inserting new and updating changed officials; written to a new run folder."""
     merged = registers.merge_official_register(
-        read_table(spark, tables_dir, "official_register"), read_match_rows(spark, tables_dir)
+        _current_register(spark, tables_dir, "official_register"), read_match_rows(spark, tables_dir)
     )
-    out = new_run_folder(spark, "official_register")
-    merged.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return _store_register(spark, merged, "official_register")
 
 
 # ---------------------------------------------------------------- streams
 
-# The staging table's file inside a folder of tables, streamed as a landing zone.
-STAGING_FILE = "match_rows.parquet"
+
+def _intake(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Kept matches and quarantined rows after streaming what is new in the staging table."""
+    return streams.run_match_intake(spark, table_path(tables_dir, "match_rows"), lasting_folder(spark, "stream_intake"))
 
 
 def stream_new_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the staging table as a stream and return each match id's first usable arrival."""
-    folder = new_run_folder(spark, "stream_intake")
-    matches_path, _ = streams.run_match_intake(spark, tables_dir, folder, STAGING_FILE)
-    return spark.read.parquet(matches_path).select(
-        "match_id",
-        "year",
-        "stage",
-        "home_team",
-        "away_team",
-        "home_goals",
-        "away_goals",
-        "attendance",
-        "received_at",
-    )
+    """Stream the staging table and return each match id's first usable arrival."""
+    return _intake(spark, tables_dir)[0]
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the staging table as a stream and return every row diverted to quarantine."""
-    folder = new_run_folder(spark, "stream_intake")
-    _, quarantine_path = streams.run_match_intake(spark, tables_dir, folder, STAGING_FILE)
-    return spark.read.parquet(quarantine_path)
+    """Stream the staging table and return every row diverted to quarantine."""
+    return _intake(spark, tables_dir)[1]
 
 
 def stream_team_goal_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running per-team match and goal totals over the streamed, deduplicated matches."""
-    folder = new_run_folder(spark, "stream_totals")
-    matches_path, _ = streams.run_match_intake(spark, tables_dir, folder, STAGING_FILE)
-    totals_path = streams.run_team_totals(spark, matches_path, folder)
-    return streams.latest_team_totals(spark, totals_path)
+    """Match and goal totals of each team over the streamed, deduplicated matches."""
+    return streams.team_totals(_intake(spark, tables_dir)[0])
 
 
 def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging rows per UTC hour of arrival, counted by a windowed stream."""
-    folder = new_run_folder(spark, "stream_hourly")
-    closed_path, watermark = arrivals.run_hourly_arrivals(spark, tables_dir, folder, STAGING_FILE)
-    staging = read_match_rows(spark, tables_dir)
-    return arrivals.final_hourly_counts(spark, staging, closed_path, watermark)
+    """Staging rows per UTC hour of arrival, counted as a stream."""
+    return arrivals.run_hourly_arrivals(
+        spark, table_path(tables_dir, "match_rows"), lasting_folder(spark, "stream_hourly")
+    )
 
 
 # ---------------------------------------------------------------- graphs and sequences

@@ -174,4 +174,6 @@ def link_scores(
         )
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"link scores did not converge in {max_rounds} rounds")
     return scores.select(*keys, "node", "score")

@@ -5,8 +5,8 @@ match on the trimmed name, a match on the normal form (Unicode NFKC, case
 folding, white space collapsed, accents removed), and a MinHash LSH join on
 character trigram sets of the normal forms. The LSH join compares only names
 that share a hash band, never all pairs, and the best candidate per name is
-kept. Names whose initials identify exactly one register team are linked by
-initials when no spelling is close enough.
+kept. A spelling that is only fairly close needs equal initials as well;
+initials alone never link two names.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from pyspark.sql.types import StringType
 
 from touchline.plans.model import team_cells
 
-# Largest Jaccard distance between trigram sets accepted as a spelling variant.
-MAX_DISTANCE = 0.5
+# Largest Jaccard distance between trigram sets accepted as a spelling variant,
+# by itself and with equal initials.
+MAX_DISTANCE = 0.35
+MAX_DISTANCE_SAME_INITIALS = 0.6
 
 
 def linking_form(name: str | None) -> str | None:
@@ -56,7 +58,7 @@ def fuzzy_team_matching(register: DataFrame, raw: DataFrame, seed: int = 7) -> D
 
     Columns: ``staging_team``, ``team_id``, ``register_team``, ``similarity``
     (1 minus the trigram Jaccard distance; 1.0 for exact and normal-form
-    matches) and ``method`` (``exact``, ``normalized``, ``fuzzy`` or ``initials``).
+    matches) and ``method`` (``exact``, ``normalized`` or ``fuzzy``).
     """
     cells = team_cells(raw)
     names = cells.groupBy("team").agg(
@@ -87,9 +89,11 @@ def fuzzy_team_matching(register: DataFrame, raw: DataFrame, seed: int = 7) -> D
     left = tf.transform(rest.withColumn("grams", _trigrams("form"))).filter(F.size("grams") > 0)
     right = tf.transform(reg_forms.withColumn("grams", _trigrams("form"))).filter(F.size("grams") > 0)
     lsh = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=8, seed=seed).fit(right)
-    pairs = lsh.approxSimilarityJoin(left, right, MAX_DISTANCE, distCol="distance")
+    pairs = lsh.approxSimilarityJoin(left, right, MAX_DISTANCE_SAME_INITIALS, distCol="distance")
+    same_initials = F.coalesce(F.col("datasetA.initials") == F.col("datasetB.initials"), F.lit(False))
     fuzzy = (
-        pairs.select(
+        pairs.filter((F.col("distance") <= MAX_DISTANCE) | same_initials)
+        .select(
             F.col("datasetA.team").alias("team"),
             F.col("datasetB.team_id").alias("team_id"),
             F.col("datasetB.register_team").alias("register_team"),
@@ -102,16 +106,4 @@ def fuzzy_team_matching(register: DataFrame, raw: DataFrame, seed: int = 7) -> D
             (F.lit(1.0) - F.col("b.distance")).alias("similarity"), F.lit("fuzzy").alias("method"),
         )
     )
-    rest = rest.join(fuzzy.select(F.col("staging_team").alias("team")), "team", "left_anti")
-
-    unique_initials = (
-        reg.filter(F.col("initials").isNotNull())
-        .groupBy("initials")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("team_id", "register_team")).alias("r"))
-        .filter(F.col("n") == 1)
-    )
-    by_initials = rest.join(unique_initials, "initials").select(
-        F.col("team").alias("staging_team"), "r.team_id", "r.register_team",
-        F.lit(0.0).alias("similarity"), F.lit("initials").alias("method"),
-    )
-    return exact.unionByName(normal).unionByName(fuzzy).unionByName(by_initials)
+    return exact.unionByName(normal).unionByName(fuzzy)

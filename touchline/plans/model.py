@@ -232,7 +232,7 @@ def build_matches(raw: DataFrame, editions, stages, cities, venues, teams, offic
         int_prefix("half_time_away_goals").alias("away_ht_goals"),
         real_prefix("attendance").alias("attendance"),
         blank_to_null("win_conditions").alias("win_note"),
-    ).filter(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
+    ).filter("match_id IS NOT NULL AND home_goals IS NOT NULL AND away_goals IS NOT NULL")
     first = keep_first_per_key(typed, ["match_id"], ["source_order"])
     with_officials = first
     for role, id_col in (

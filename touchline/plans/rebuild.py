@@ -9,6 +9,7 @@ anything is written.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,36 +31,26 @@ from touchline.plans.model import (
 from touchline.plans.schema import TABLE_NAMES, Model
 from touchline.plans.staging_reports import rejected_rows
 from touchline.sources.staging import read_match_rows, table_path
-from touchline.sources.tables import ensure_checkpoint_dir, new_run_folder, write_table
+from touchline.sources.tables import ensure_checkpoint_dir, new_run_folder, publish, published, read_model, write_table
 
 # Folder, beside the seven tables, that holds the staging rows that did not become matches.
 REJECTED_ROWS = "rejected_rows"
 
-# How many conflicting team names an error message lists.
-MAX_NAMED_CONFLICTS = 20
-
 
 class InitialsConflictError(ValueError):
-    """Raised when some team name carries more than one set of initials."""
+    """Raised when some team names carry more than one set of initials; names them all."""
 
-    def __init__(self, teams: list[str], total: int):
+    def __init__(self, teams: list[str]):
         self.teams = teams
-        self.total = total
-        shown = ", ".join(repr(t) for t in teams)
-        more = f" and {total - len(teams)} more" if total > len(teams) else ""
-        super().__init__(f"{total} team name(s) carry more than one set of initials: {shown}{more}")
+        super().__init__(f"{len(teams)} team name(s) carry more than one set of initials: {', '.join(map(repr, teams))}")
 
 
 def check_initials(raw: DataFrame) -> None:
     """Fail, naming the teams, if a trimmed name carries two distinct initials."""
-    conflicts = team_initials_variants(raw).filter(F.col("variants") > 1)
-    summary = conflicts.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.slice(F.array_sort(F.collect_list("team")), 1, MAX_NAMED_CONFLICTS).alias("teams"),
-    )
-    row = summary.collect()[0]
-    if row["total"]:
-        raise InitialsConflictError(list(row["teams"]), row["total"])
+    conflicts = team_initials_variants(raw).filter(F.col("variants") > 1).select("team").orderBy("team")
+    teams = [row.team for row in conflicts.toLocalIterator()]
+    if teams:
+        raise InitialsConflictError(teams)
 
 
 def materialize_model(raw: DataFrame, folder: str) -> Model:
@@ -131,6 +122,11 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in files))
 
 
+def _model_name(key: tuple) -> str:
+    """What the model of these staging files is published as."""
+    return f"model-{hashlib.sha256(repr(key[1:]).encode()).hexdigest()[:16]}"
+
+
 def stored_model_and_folder(spark: SparkSession, tables_dir: str) -> tuple[Model, str]:
     """The model of the staging table in ``tables_dir`` and its folder, rebuilt once per session.
 
@@ -142,7 +138,12 @@ def stored_model_and_folder(spark: SparkSession, tables_dir: str) -> tuple[Model
     with _lock:
         found = _stored.get(key)
         if found is None:
-            found = full_rebuild(spark, read_match_rows(spark, tables_dir))
+            current = published(spark, _model_name(key))
+            if current is None:
+                found = full_rebuild(spark, read_match_rows(spark, tables_dir))
+                publish(spark, _model_name(key), found[1])
+            else:
+                found = read_model(spark, current), current
             _stored[key] = found
         return found
 
@@ -153,8 +154,9 @@ def stored_model(spark: SparkSession, tables_dir: str) -> Model:
 
 
 def remember_model(spark: SparkSession, tables_dir: str, model: Model, folder: str) -> None:
-    """Make a freshly rebuilt model the one later jobs of this session reuse."""
+    """Make a rebuilt or extended model the one that later jobs use."""
     path = table_path(tables_dir, "match_rows")
     key = (spark.sparkContext.applicationId, path, _fingerprint(spark, path))
     with _lock:
         _stored[key] = (model, folder)
+    publish(spark, _model_name(key), folder)

@@ -66,7 +66,7 @@ def check_required_columns(raw: DataFrame) -> DataFrame:
 def rejected_rows(raw: DataFrame, model: Model) -> DataFrame:
     """Every staging row that does not become a match, with the first reason it fails.
 
-    Reasons, in order: ``blank_key`` (match id or year blank), ``unresolved_dimension``
+    Reasons, in order: ``blank_key`` (match id or year blank, or a match id too large for a number), ``unresolved_dimension``
     (edition, stage, venue, home or away team missing), ``null_goals`` and
     ``duplicate_key`` (a usable row with a lower source_order has the same match id).
     """
@@ -75,7 +75,7 @@ def rejected_rows(raw: DataFrame, model: Model) -> DataFrame:
     rows = raw.select(
         "source_order",
         F.col("match_id").alias("raw_match_id"),
-        (is_blank("match_id") | is_blank("year")).alias("blank_key"),
+        (is_blank("match_id") | int_prefix("match_id").isNull() | is_blank("year")).alias("blank_key"),
         int_prefix("match_id").alias("match_id"),
         int_prefix("year").alias("year"),
         trim_spaces("stage").alias("stage"),

@@ -1,83 +1,45 @@
-"""Hourly arrival counts of staging rows as an event-time windowed stream.
+"""Staging rows counted per hour of arrival, as a stream.
 
-Rows are counted in UTC clock-hour windows of ``received_at``. The watermark
-trails the latest arrival by more than the largest lateness the staging feed
-shows (rows up to 96 hours late), so no row is dropped; an hour's counts are
-appended once the watermark has passed it, exactly once thanks to the file
-sink and its checkpoint. When a bounded replay ends, the hours the watermark
-has not yet closed are counted by one batch pass over the rows newer than it.
+Each micro-batch stores the counts of its own rows under its number, and
+reading adds them up. So no hour is ever closed: a row counts however late it
+arrives, and a batch replayed after a failure counts once.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans.schema import RAW_TEXT_COLUMNS
-from touchline.streaming.matches import staging_stream
+from touchline.streaming.matches import staging_stream, store_batch, stored_batches
 
-# Larger than the 96 hours by which staging rows may arrive late.
-LATENESS = "5 days"
+COUNTS_DDL = "window_start timestamp, rows bigint, empty_rows bigint"
 
 
-def _empty_row() -> F.Column:
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Per UTC hour of ``received_at``: all rows, and rows whose 20 text columns are NULL."""
     empty = F.lit(True)
     for c in RAW_TEXT_COLUMNS:
         empty = empty & F.col(c).isNull()
-    return empty
-
-
-def hourly_counts(rows: DataFrame) -> DataFrame:
-    """Per UTC hour of ``received_at``: all rows and rows whose 20 text columns are NULL."""
-    return rows.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(_empty_row()).alias("empty_rows")
-    ).select(F.col("w.start").alias("window_start"), "rows", "empty_rows")
-
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+    return rows.groupBy(hour.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(empty).alias("empty_rows")
+    )
 
-def run_hourly_arrivals(
-    spark: SparkSession, landing: str, folder: str, file_glob: str = "*.parquet"
-) -> tuple[str, str | None]:
-    """Run the windowed stream over every staging file available now.
 
-    Returns the path of the closed-hour table and the watermark reached (ISO
-    text, or None before the first batch).
-    """
-    closed_path = f"{folder}/closed_hours"
-    counts = hourly_counts(
-        staging_stream(spark, landing, file_glob).withWatermark("received_at", LATENESS)
-    )
+def run_hourly_arrivals(spark: SparkSession, table: str, folder: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Count every staging file at ``table`` that ``folder`` hasn't seen yet; return all counts so far."""
+    counts_path = f"{folder}/hourly_counts"
     query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", closed_path)
+        staging_stream(spark, table, files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, batch_id: store_batch(hourly_counts(batch), batch_id, counts_path))
         .option("checkpointLocation", f"{folder}/_checkpoints/hourly")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    return closed_path, watermark
-
-
-def final_hourly_counts(
-    spark: SparkSession, staging: DataFrame, closed_path: str, watermark: str | None
-) -> DataFrame:
-    """Closed hours from the stream plus the still-open hours counted from the rows after the watermark."""
-    closed = spark.read.schema("window_start timestamp, rows bigint, empty_rows bigint").parquet(
-        closed_path
-    )
-    if watermark is None:
-        start = _dt.datetime(1970, 1, 1)
-    else:
-        mark = _dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")).astimezone(_dt.timezone.utc)
-        start = mark.replace(minute=0, second=0, microsecond=0, tzinfo=None)
-    tail = staging.filter(
-        F.col("received_at") >= F.to_timestamp(F.lit(start.isoformat()))
-    )
-    open_hours = hourly_counts(tail)
-    return closed.filter(F.col("window_start") < F.to_timestamp(F.lit(start.isoformat()))).unionByName(
-        open_hours
+    return (
+        stored_batches(spark, counts_path, COUNTS_DDL)
+        .groupBy("window_start")
+        .agg(F.sum("rows").alias("rows"), F.sum("empty_rows").alias("empty_rows"))
     )

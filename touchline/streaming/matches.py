@@ -1,47 +1,66 @@
-"""Streaming intake of staging rows: new matches, quarantine and running team totals.
-
-One streaming query reads the staging rows; each micro-batch is validated,
-the earliest usable row (by ``received_at``, then ``source_order``) of every
-new match id is appended to the match table, and every other row goes to the
-quarantine table with its reason. Both appends are anti joins against what the
-tables already hold, so a micro-batch replayed after a failure adds nothing
-twice, and the checkpoint makes a restarted query resume where it stopped.
-
-A second, stateful query reads the appended matches as a stream and keeps
-per-team totals; its state lives in the checkpoint, so a restart never counts
-a match twice.
+"""Streaming intake of staging rows: new matches, quarantine and team totals.
+
+One streaming query reads the staging table. Each micro-batch is validated and
+stored under its own number, once as checked rows and once as the earliest
+usable row of each match id in it. Reading the stored batches back gives the
+earliest arrival over all of them, so neither the order nor the grouping in
+which files arrive changes the result, and no batch reads earlier ones.
+
+A batch that is replayed after a failure is stored again under the same number,
+and readers take its latest copy only. The checkpoint makes a restarted query
+resume where it stopped.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from touchline.functions import int_prefix, is_blank, real_prefix, trim_spaces
 from touchline.operators.keys import keep_first_per_key
 from touchline.plans.schema import RAW_TEXT_COLUMNS, STAGING_DDL
-from touchline.sources.staging import spread_small_input
 
-NEW_MATCHES_DDL = (
-    "match_id bigint, year bigint, stage string, home_team string, away_team string, "
-    "home_goals bigint, away_goals bigint, attendance double, received_at timestamp, "
-    "source_order bigint"
+CHECKED_DDL = (
+    "source_order bigint, received_at timestamp, reason string, match_id bigint, year bigint, "
+    "stage string, home_team string, away_team string, home_goals bigint, away_goals bigint, "
+    "attendance double"
 )
-QUARANTINE_DDL = "source_order bigint, received_at timestamp, reason string"
-TEAM_TOTALS_DDL = "batch_id bigint, team string, matches bigint, goals_for bigint, goals_against bigint"
-
-
-def staging_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_trigger: int = 1
-) -> DataFrame:
-    """Staging files landing in ``folder`` (those matching ``file_glob``) read as a stream."""
-    return (
-        spark.readStream.schema(STAGING_DDL)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+MATCH_COLUMNS = (
+    "match_id",
+    "year",
+    "stage",
+    "home_team",
+    "away_team",
+    "home_goals",
+    "away_goals",
+    "attendance",
+    "received_at",
+)
+
+
+def staging_stream(spark: SparkSession, table: str, files_per_trigger: int = 1000) -> DataFrame:
+    """The staging table at ``table``, one Parquet file or a folder of them, read as a stream."""
+    # A stream takes a folder or a pattern; as a pattern, the path of a single file works too.
+    pattern = f"{table[:-1]}[{table[-1]}]"
+    return spark.readStream.schema(STAGING_DDL).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
+
+
+def store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append a micro-batch's rows under its number and a name for this attempt at it."""
+    attempt = f"{datetime.now(timezone.utc).isoformat()}-{uuid.uuid4().hex}"
+    batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)}).write.mode(
+        "append"
+    ).parquet(path)
+
+
+def stored_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The rows of all stored micro-batches, each from the latest attempt at it."""
+    rows = spark.read.schema(f"{ddl}, batch_id bigint, attempt string").parquet(path)
+    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(latest, ["batch_id", "attempt"]).drop("batch_id", "attempt")
 
 
 def validate(rows: DataFrame) -> DataFrame:
@@ -59,7 +78,7 @@ def validate(rows: DataFrame) -> DataFrame:
     goals_null = int_prefix("home_team_goals").isNull() | int_prefix("away_team_goals").isNull()
     reason = (
         F.when(empty, F.lit("empty_row"))
-        .when(is_blank("match_id") | is_blank("year"), F.lit("blank_key"))
+        .when(int_prefix("match_id").isNull() | is_blank("match_id") | is_blank("year"), F.lit("blank_key"))
         .when(missing, F.lit("missing_field"))
         .when(goals_null, F.lit("null_goals"))
     )
@@ -78,72 +97,45 @@ def validate(rows: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, matches_path: str, quarantine_path: str) -> None:
-    """Append one micro-batch's new matches and quarantined rows (idempotent)."""
-    checked = validate(spread_small_input(batch)).persist()
-    try:
-        usable = checked.filter(F.col("reason").isNull()).drop("reason")
-        earliest = keep_first_per_key(usable, ["match_id"], ["received_at", "source_order"])
-        existing = spark.read.schema(NEW_MATCHES_DDL).parquet(matches_path)
-        fresh = earliest.join(existing.select("match_id"), "match_id", "left_anti")
-        fresh.select(*[c.split(" ")[0] for c in NEW_MATCHES_DDL.split(", ")]).write.mode(
-            "append"
-        ).parquet(matches_path)
-
-        kept = spark.read.schema(NEW_MATCHES_DDL).parquet(matches_path).select(
-            "match_id", F.col("source_order").alias("kept_source_order")
-        )
-        repeats = (
-            usable.join(kept, "match_id", "left")
-            .filter(
-                F.col("kept_source_order").isNull()
-                | (F.col("kept_source_order") != F.col("source_order"))
-            )
-            .select("source_order", "received_at", F.lit("repeat").alias("reason"))
-        )
-        unusable = checked.filter(F.col("reason").isNotNull()).select(
-            "source_order", "received_at", "reason"
-        )
-        already = spark.read.schema(QUARANTINE_DDL).parquet(quarantine_path).select("source_order")
-        unusable.unionByName(repeats).join(already, "source_order", "left_anti").write.mode(
-            "append"
-        ).parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-
-
-def ensure_table(spark: SparkSession, ddl: str, path: str) -> None:
-    """Create an empty Parquet table at ``path`` unless one is already there (a resumed run)."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        spark.createDataFrame([], ddl).write.mode("errorifexists").parquet(path)
+def earliest(usable: DataFrame) -> DataFrame:
+    """The usable row of each match id that arrived first, ties to the lowest source_order."""
+    return keep_first_per_key(usable, ["match_id"], ["received_at", "source_order"])
 
 
 def run_match_intake(
-    spark: SparkSession, landing: str, folder: str, file_glob: str = "*.parquet"
-) -> tuple[str, str]:
-    """Run the intake stream over every staging file in ``landing`` available now.
+    spark: SparkSession, table: str, folder: str, files_per_trigger: int = 1000
+) -> tuple[DataFrame, DataFrame]:
+    """Take in every staging file at ``table`` that ``folder`` hasn't seen yet.
 
-    ``folder`` must be new; it receives ``matches``, ``quarantine`` and the
-    stream checkpoint. Running again with the same folder resumes from the
-    checkpoint. Returns the paths of the match and quarantine tables.
+    ``folder`` holds the stored batches and the checkpoint; a run with the folder
+    of an earlier one resumes it. Returns the kept matches and the quarantined
+    rows (every other row, with its reason) of all runs so far.
     """
-    matches_path = f"{folder}/matches"
-    quarantine_path = f"{folder}/quarantine"
-    for ddl, path in ((NEW_MATCHES_DDL, matches_path), (QUARANTINE_DDL, quarantine_path)):
-        ensure_table(spark, ddl, path)
+    rows_path, first_path = f"{folder}/checked_rows", f"{folder}/first_arrivals"
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        checked = validate(batch).persist()
+        try:
+            store_batch(checked, batch_id, rows_path)
+            store_batch(earliest(checked.filter("reason IS NULL")), batch_id, first_path)
+        finally:
+            checked.unpersist()
+
     query = (
-        staging_stream(spark, landing, file_glob)
-        .writeStream.foreachBatch(
-            lambda batch, _batch_id: process_batch(spark, batch, matches_path, quarantine_path)
-        )
+        staging_stream(spark, table, files_per_trigger)
+        .writeStream.foreachBatch(take_in)
         .option("checkpointLocation", f"{folder}/_checkpoints/intake")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return matches_path, quarantine_path
+    kept = earliest(stored_batches(spark, first_path, CHECKED_DDL))
+    chosen = kept.select("match_id", F.col("source_order").alias("kept_order"))
+    others = stored_batches(spark, rows_path, CHECKED_DDL).join(chosen, "match_id", "left")
+    quarantined = others.filter(F.col("reason").isNotNull() | (F.col("source_order") != F.col("kept_order"))).select(
+        "source_order", "received_at", F.coalesce("reason", F.lit("repeat")).alias("reason")
+    )
+    return kept.select(*MATCH_COLUMNS), quarantined
 
 
 def team_entries(matches: DataFrame) -> DataFrame:
@@ -164,55 +156,10 @@ def team_entries(matches: DataFrame) -> DataFrame:
     return matches.select(F.inline(entries))
 
 
-def _write_totals(batch: DataFrame, batch_id: int, totals_path: str) -> None:
-    """Append the teams a micro-batch updated, tagged with its batch id.
-
-    A replayed batch appends the same values again under the same id, which
-    the reader collapses, so the table is exact under at-least-once delivery.
-    """
-    batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode(
-        "append"
-    ).parquet(totals_path)
-
-
-def run_team_totals(spark: SparkSession, matches_path: str, folder: str) -> str:
-    """Keep per-team totals over the match table read as a stream; returns the totals path.
-
-    The aggregation state is checkpointed; each micro-batch writes the teams it
-    updated under its own batch id, so the latest row per team is its total.
-    """
-    totals_path = f"{folder}/team_totals"
-    ensure_table(spark, TEAM_TOTALS_DDL, totals_path)
-    totals = (
-        team_entries(spark.readStream.schema(NEW_MATCHES_DDL).parquet(matches_path))
-        .groupBy("team")
-        .agg(
-            F.count(F.lit(1)).alias("matches"),
-            F.sum("goals_for").alias("goals_for"),
-            F.sum("goals_against").alias("goals_against"),
-        )
-    )
-    query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _write_totals(batch, batch_id, totals_path))
-        .option("checkpointLocation", f"{folder}/_checkpoints/team_totals")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return totals_path
-
-
-def latest_team_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The current total of every team: its row from the latest batch that updated it."""
-    rows = spark.read.parquet(totals_path)
-    latest = rows.groupBy("team").agg(
-        F.max_by(F.struct("matches", "goals_for", "goals_against"), "batch_id").alias("t")
+def team_totals(matches: DataFrame) -> DataFrame:
+    """Matches and goals of every team over the kept matches."""
+    return team_entries(matches).groupBy("team").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("goals_for").alias("goals_for"),
+        F.sum("goals_against").alias("goals_against"),
     )
-    return latest.select(
-        "team",
-        F.col("t.matches").alias("matches"),
-        F.col("t.goals_for").cast("bigint").alias("goals_for"),
-        F.col("t.goals_against").cast("bigint").alias("goals_against"),
-    )
-

@@ -140,7 +140,7 @@ def cut_repeats(documents: DataFrame, length: int = 400, whole_characters: bool
     wanted = (
         regions.join(compared, "anchor")
         .groupBy(F.col("place.text_key").alias("text_key"))
-        .agg(F.collect_list(F.struct("anchor", "region", "place.first", "place.windows")).alias("wanted"))
+        .agg(F.collect_list(F.struct("anchor", "region", "repeated", "place.first", "place.windows")).alias("wanted"))
     )
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,11 +148,11 @@ def cut_repeats(documents: DataFrame, length: int = 400, whole_characters: bool
             for row in range(batch.num_rows):
                 text = batch.column("text")[row].as_py().encode()
                 own = batch.column("wanted")[row].as_py()
-                columns = [[w["anchor"] for w in own], [w["region"] for w in own], [text[w["first"] : w["first"] + w["windows"] + length - 1] for w in own]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["anchor", "region", "bytes"])
+                columns = [[w["anchor"] for w in own], [w["region"] for w in own], [w["repeated"] for w in own], [text[w["first"] : w["first"] + w["windows"] + length - 1] for w in own]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.binary()), strict=True)], names=["anchor", "region", "repeated", "bytes"])
 
     texts = write_table(
-        long_texts.join(wanted, "text_key").mapInArrow(take_out, "anchor long, region long, bytes binary"), f"{folder}/texts"
+        long_texts.join(wanted, "text_key").mapInArrow(take_out, "anchor long, region long, repeated boolean, bytes binary"), f"{folder}/texts"
     )
     tasks = texts.count() // REGIONS_PER_TASK + 1
     met = meet(texts, "anchor", F.col("region"), REGIONS_PER_TASK)
@@ -163,17 +163,26 @@ def cut_repeats(documents: DataFrame, length: int = 400, whole_characters: bool
         _, own = np.unique(np.stack([table.column(c).to_numpy() for c in ("anchor", "region")]), axis=1, return_index=True)
         table = table.take(pa.array(own))
         text, first, last = repeated_windows(table.column("bytes").to_pylist(), length)
-        found = table.select(["anchor", "region"]).take(pa.array(text))
-        return found.append_column("start", pa.array(first, pa.int64())).append_column("end", pa.array(last + length, pa.int64()))
-
-    partly = met.withColumn("task", task).groupBy("task", "low", "high").applyInArrow(compare, "anchor long, region long, start long, end long")
-    entirely = regions.filter("repeated").select(
-        "anchor", "region", F.lit(0).cast("long").alias("start"), (F.col("place.windows") + length - 1).alias("end")
+        # Regions that repeat as a whole are there for the others to be compared with.
+        partly = ~table.column("repeated").to_numpy()[text]
+        found = table.select(["anchor", "region"]).take(pa.array(text[partly]))
+        return found.append_column("start", pa.array(first[partly], pa.int64())).append_column("end", pa.array(last[partly] + length, pa.int64()))
+
+    span = F.struct("start", "end")
+    partly = (
+        met.withColumn("task", task)
+        .groupBy("task", "low", "high")
+        .applyInArrow(compare, "anchor long, region long, start long, end long")
+        .groupBy("anchor", "region")
+        .agg(F.collect_set(span).alias("spans"))
     )
+    entire = F.struct(F.lit(0).cast("long").alias("start"), (F.col("place.windows") + length - 1).alias("end"))
+    entirely = regions.filter("repeated").select("anchor", "region", F.array(entire).alias("spans"))
+    moved = F.transform("spans", lambda s: F.struct((F.col("first") + s["start"]).alias("start"), (F.col("first") + s["end"]).alias("end")))
     spans = (
         places.join(partly.unionByName(entirely), ["anchor", "region"])
         .groupBy("text_key")
-        .agg(F.collect_set(F.struct((F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))).alias("removed"))
+        .agg(F.flatten(F.collect_list(moved)).alias("removed"))
     )
     copies = long_texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.first(F.octet_length("text").cast("long")).alias("size"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))

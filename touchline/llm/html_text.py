@@ -158,4 +158,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         .agg(F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("repeated"))
     )
     unique = F.filter("blocks", lambda b, i: ~F.coalesce(F.array_contains("repeated", i.cast("long")), F.lit(False)))
-    return parsed.join(repeated, "_page", "left").select(*kept, F.array_join(unique, "\n\n").alias("text"))
+    # Articles are done; only the other pages' texts need to meet their repeats.
+    others = parsed.filter(~F.col("_article")).join(repeated, "_page", "left").withColumn("blocks", unique)
+    done = parsed.filter("_article").unionByName(others.select(parsed.columns))
+    return done.select(*kept, F.array_join("blocks", "\n\n").alias("text"))

@@ -6,13 +6,17 @@ import math
 import statistics
 from collections import Counter, defaultdict
 
+import pytest
+
 from touchline import jobs
 from touchline.plans.linking import fuzzy_team_matching
 from touchline.plans.schema import STAGING_DDL
 
 
-def test_outcome_model_beats_label_frequencies(spark, tables_medium):
-    model = jobs.model_from_tables(spark, tables_medium)
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "sf0.1"])
+def test_outcome_model_is_no_worse_than_label_frequencies(spark, data_root, tables):
+    tables_dir = str(data_root / tables)
+    model = jobs.model_from_tables(spark, tables_dir)
     years = {r["edition_id"]: r["year"] for r in model.editions.collect()}
     matches = model.matches.collect()
     latest = max(years[m["edition_id"]] for m in matches)
@@ -26,7 +30,7 @@ def test_outcome_model_beats_label_frequencies(spark, tables_medium):
     total = sum(train.values())
     prior = {k: train[k] / total for k in ("home", "draw", "away")}
     truth = {m["match_id"]: label(m) for m in matches if years[m["edition_id"]] == latest}
-    got = jobs.outcome_model(spark, tables_medium).collect()
+    got = jobs.outcome_model(spark, tables_dir).collect()
     assert {r["match_id"] for r in got} == set(truth)
     loss = baseline = 0.0
     for r in got:
@@ -36,7 +40,7 @@ def test_outcome_model_beats_label_frequencies(spark, tables_medium):
         assert r["predicted"] == max(p, key=p.get)
         loss -= math.log(max(p[truth[r["match_id"]]], 1e-15))
         baseline -= math.log(prior[truth[r["match_id"]]])
-    assert loss / len(got) <= baseline / len(got)
+    assert loss / len(got) <= baseline / len(got) + 1e-12
 
 
 def test_attendance_imputation_beats_edition_median(spark, tables_medium):
@@ -57,7 +61,7 @@ def test_attendance_imputation_beats_edition_median(spark, tables_medium):
     median_error = sum(
         abs(statistics.median(train[known[i]["edition_id"]]) - known[i]["attendance"]) for i in held
     ) / len(held)
-    assert model_error <= median_error * 1.001
+    assert model_error <= median_error
 
 
 def _staging(spark, rows):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.relational import union_all
-from touchline.plans import analyses, learning, linking, rankings, registers, reports, staging_reports
+from touchline.plans import analyses, learning, linking, match_details, rankings, registers, reports, staging_reports
 from touchline.plans.incremental import append_delivery, copy_model, staging_after
 from touchline.sources import deliveries
 from touchline.plans.model import (
@@ -35,6 +35,7 @@ from touchline.plans.rebuild import (
     stored_model_and_folder,
     table_row_counts as _table_row_counts,
 )
+from touchline.plans.republish import compare_models
 from touchline.plans.schema import Model
 from touchline.plans.sides import named_sides
 from touchline.sources.staging import read_match_rows, read_table, table_path
@@ -189,6 +190,22 @@ def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table_row_counts(model)
 
 
+def republish_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the published model by one built from the staging table and report what changed.
+
+    The earlier copy is the model published last in the state folder; the first time, or
+    without such a folder, it is built from the CSV deliveries and published before. If the
+    rebuild fails, the earlier copy stays the published one.
+    """
+    place, name = lasting_folder(spark, "published_model"), "match_model"
+    if published(spark, name, place) is None:
+        classified = deliveries.classify_lines(read_table(spark, tables_dir, "match_csv_lines"))
+        publish(spark, name, _full_rebuild(spark, staging_after(0, deliveries.records_by_header(classified)))[1], place)
+    before = read_model(spark, published(spark, name, place))
+    publish(spark, name, _full_rebuild(spark, read_match_rows(spark, tables_dir))[1], place)
+    return compare_models(before, read_model(spark, published(spark, name, place)))
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each of the seven model tables."""
     return _table_row_counts(model_from_tables(spark, tables_dir))
@@ -262,9 +279,24 @@ def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_reports.team_name_variants(read_match_rows(spark, tables_dir))
 
 
+def match_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every match that was sent again with corrections."""
+    return match_details.match_version_history(read_match_rows(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- model reports
 
 
+def match_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each match's real winner: by goals, in extra time or on penalties."""
+    return match_details.match_decisions(model_from_tables(spark, tables_dir))
+
+
+def team_rest_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kick-off times and hours of rest of each team and its opponent before every match."""
+    return match_details.team_rest_times(model_from_tables(spark, tables_dir))
+
+
 def flat_match_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One denormalised row per match with names instead of ids."""
     return reports.flat_match_view(model_from_tables(spark, tables_dir))

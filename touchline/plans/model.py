@@ -8,6 +8,9 @@ and then keeps the first surviving row per match id.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +18,14 @@ from touchline.functions import (
     blank_to_null,
     has_open_paren,
     int_prefix,
+    is_blank,
     not_blank,
     official_country,
     official_name,
     real_prefix,
     trim_spaces,
 )
-from touchline.operators.keys import assign_dense_ids, keep_first_per_key
+from touchline.operators.keys import assign_dense_ids
 from touchline.plans.schema import Model
 
 OFFICIAL_ROLES = [(1, "referee"), (2, "assistant_1"), (3, "assistant_2")]
@@ -172,15 +176,18 @@ def build_officials(raw: DataFrame) -> DataFrame:
     )
 
 
-def resolvable_rows(raw: DataFrame, editions, stages, cities, venues, teams) -> DataFrame:
-    """Staging rows with every required dimension resolved to an id (inner joins).
+def resolve_rows(raw: DataFrame, editions, stages, cities, venues, teams) -> DataFrame:
+    """Every staging row with its dimension ids, its typed measures and why it can't be a match.
 
-    Rows with a blank match id or year are dropped first; a dimension that does
-    not resolve drops the row. Output columns: ``source_order``, the five ids
-    and the raw cells the fact table still needs.
+    ``reason`` is the first that applies, NULL for a usable row: ``blank_key``
+    (match id or year blank, or a match id too large for a number),
+    ``unresolved_dimension`` (edition, stage, venue, home or away team missing)
+    or ``null_goals``. ``raw_match_id`` keeps the cell as it came.
     """
-    keyed = raw.filter(not_blank("match_id") & not_blank("year")).select(
+    keyed = raw.select(
         "source_order",
+        F.col("match_id").alias("raw_match_id"),
+        (is_blank("match_id") | int_prefix("match_id").isNull() | is_blank("year")).alias("blank_key"),
         int_prefix("match_id").alias("match_id"),
         int_prefix("year").alias("year"),
         trim_spaces("stage").alias("stage"),
@@ -188,40 +195,6 @@ def resolvable_rows(raw: DataFrame, editions, stages, cities, venues, teams) ->
         trim_spaces("city").alias("city"),
         trim_spaces("home_team_name").alias("home_team"),
         trim_spaces("away_team_name").alias("away_team"),
-        "datetime",
-        "home_team_goals",
-        "away_team_goals",
-        "half_time_home_goals",
-        "half_time_away_goals",
-        "attendance",
-        "win_conditions",
-        "referee",
-        "assistant_1",
-        "assistant_2",
-    )
-    home = teams.select(F.col("team").alias("home_team"), F.col("team_id").alias("home_team_id"))
-    away = teams.select(F.col("team").alias("away_team"), F.col("team_id").alias("away_team_id"))
-    return (
-        keyed.join(editions, "year")
-        .join(stages, "stage")
-        .join(cities, "city")
-        .join(venues, ["venue", "city_id"])
-        .join(home, "home_team")
-        .join(away, "away_team")
-    )
-
-
-def build_matches(raw: DataFrame, editions, stages, cities, venues, teams, officials) -> DataFrame:
-    """The match fact table: resolve, cast, drop NULL goals, keep the first row per match id."""
-    resolved = resolvable_rows(raw, editions, stages, cities, venues, teams)
-    typed = resolved.select(
-        "source_order",
-        "match_id",
-        "edition_id",
-        "stage_id",
-        "venue_id",
-        "home_team_id",
-        "away_team_id",
         official_name("referee").alias("referee"),
         official_name("assistant_1").alias("assistant_1"),
         official_name("assistant_2").alias("assistant_2"),
@@ -232,17 +205,65 @@ def build_matches(raw: DataFrame, editions, stages, cities, venues, teams, offic
         int_prefix("half_time_away_goals").alias("away_ht_goals"),
         real_prefix("attendance").alias("attendance"),
         blank_to_null("win_conditions").alias("win_note"),
-    ).filter("match_id IS NOT NULL AND home_goals IS NOT NULL AND away_goals IS NOT NULL")
-    first = keep_first_per_key(typed, ["match_id"], ["source_order"])
-    with_officials = first
+    )
+    home = teams.select(F.col("team").alias("home_team"), F.col("team_id").alias("home_team_id"))
+    away = teams.select(F.col("team").alias("away_team"), F.col("team_id").alias("away_team_id"))
+    resolved = (
+        keyed.join(editions, "year", "left")
+        .join(stages, "stage", "left")
+        .join(cities, "city", "left")
+        .join(venues, ["venue", "city_id"], "left")
+        .join(home, "home_team", "left")
+        .join(away, "away_team", "left")
+    )
+    dimension_ids = ["edition_id", "stage_id", "venue_id", "home_team_id", "away_team_id"]
+    unresolved = reduce(or_, [F.col(c).isNull() for c in dimension_ids])
+    reason = (
+        F.when(F.col("blank_key"), F.lit("blank_key"))
+        .when(unresolved, F.lit("unresolved_dimension"))
+        .when(F.col("home_goals").isNull() | F.col("away_goals").isNull(), F.lit("null_goals"))
+    )
+    return resolved.select(
+        "source_order",
+        "raw_match_id",
+        "match_id",
+        *dimension_ids,
+        "referee",
+        "assistant_1",
+        "assistant_2",
+        "kickoff_text",
+        "home_goals",
+        "away_goals",
+        "home_ht_goals",
+        "away_ht_goals",
+        "attendance",
+        "win_note",
+        reason.alias("reason"),
+    )
+
+
+def _first_usable(resolved: DataFrame) -> DataFrame:
+    """Match id and ``source_order`` of each match's first usable row."""
+    usable = resolved.filter(F.col("reason").isNull())
+    return usable.groupBy("match_id").agg(F.min("source_order").alias("source_order"))
+
+
+def matches_from_resolved(resolved: DataFrame, officials: DataFrame) -> DataFrame:
+    """The match fact table: the usable row with the lowest ``source_order`` of each match id.
+
+    The lowest order is found on two narrow columns; only the rows that win are
+    then read in full.
+    """
+    usable = resolved.filter(F.col("reason").isNull())
+    matches = usable.join(_first_usable(resolved), ["match_id", "source_order"], "left_semi")
     for role, id_col in (
         ("referee", "referee_id"),
         ("assistant_1", "assistant1_id"),
         ("assistant_2", "assistant2_id"),
     ):
         lookup = officials.select(F.col("official").alias(role), F.col("official_id").alias(id_col))
-        with_officials = with_officials.join(lookup, role, "left")
-    return with_officials.select(
+        matches = matches.join(lookup, role, "left")
+    return matches.select(
         "match_id",
         "edition_id",
         "stage_id",
@@ -262,6 +283,25 @@ def build_matches(raw: DataFrame, editions, stages, cities, venues, teams, offic
     )
 
 
+def rejected_from_resolved(resolved: DataFrame) -> DataFrame:
+    """Every staging row that did not become a match, with the first reason it fails.
+
+    Beside the reasons of :func:`resolve_rows`: ``duplicate_key``, a usable row
+    whose match id a row with a lower ``source_order`` already took.
+    """
+    columns = ["source_order", F.col("raw_match_id").alias("match_id")]
+    unusable = resolved.filter(F.col("reason").isNotNull()).select(*columns, "reason")
+    repeated = resolved.filter(F.col("reason").isNull()).join(
+        _first_usable(resolved), ["match_id", "source_order"], "left_anti"
+    )
+    return unusable.unionByName(repeated.select(*columns, F.lit("duplicate_key").alias("reason")))
+
+
+def build_matches(raw: DataFrame, editions, stages, cities, venues, teams, officials) -> DataFrame:
+    """The match fact table straight from staging rows and the dimensions."""
+    return matches_from_resolved(resolve_rows(raw, editions, stages, cities, venues, teams), officials)
+
+
 def normalize(raw: DataFrame) -> Model:
     """Build all seven tables lazily from the staging table, in dependency order."""
     editions = build_editions(raw)

@@ -21,15 +21,16 @@ from touchline.operators.relational import union_all
 from touchline.plans.model import (
     build_cities,
     build_editions,
-    build_matches,
     build_officials,
     build_stages,
     build_teams,
     build_venues,
+    matches_from_resolved,
+    rejected_from_resolved,
+    resolve_rows,
     team_initials_variants,
 )
 from touchline.plans.schema import TABLE_NAMES, Model
-from touchline.plans.staging_reports import rejected_rows
 from touchline.sources.staging import read_match_rows, table_path
 from touchline.sources.tables import ensure_checkpoint_dir, new_run_folder, publish, published, read_model, write_table
 
@@ -59,7 +60,8 @@ def materialize_model(raw: DataFrame, folder: str) -> Model:
     The dimensions do not depend on one another (venues aside, which follow
     their cities), so they are submitted as concurrent Spark jobs: each is a
     small distinct-and-number job that alone would leave most task slots idle.
-    The fact table waits for all of them.
+    The staging rows are then resolved once and stored; matches and rejected rows
+    both come from that table.
     """
     check_initials(raw)
     ensure_checkpoint_dir(raw.sparkSession)
@@ -84,12 +86,10 @@ def materialize_model(raw: DataFrame, folder: str) -> Model:
         done = {name: future.result() for name, future in running.items()}
     editions, teams, officials, stages = (done[n] for n in ("editions", "teams", "officials", "stages"))
     cities, venues = done["cities_venues"]
-    matches = write_table(
-        build_matches(raw, editions, stages, cities, venues, teams, officials), f"{folder}/matches"
-    )
-    model = Model(editions, cities, venues, teams, officials, stages, matches)
-    rejected_rows(raw, model).write.mode("errorifexists").parquet(f"{folder}/{REJECTED_ROWS}")
-    return model
+    resolved = store("resolved_rows", resolve_rows(raw, editions, stages, cities, venues, teams))
+    matches = store("matches", matches_from_resolved(resolved, officials))
+    store(REJECTED_ROWS, rejected_from_resolved(resolved))
+    return Model(editions, cities, venues, teams, officials, stages, matches)
 
 
 def table_row_counts(model: Model) -> DataFrame:

@@ -58,11 +58,7 @@ def check_unique_keys(m: Model) -> DataFrame:
 
 def check_foreign_keys(m: Model) -> DataFrame:
     """Per foreign key: the number of non-NULL references without a parent row."""
-    tables = m.tables()
-    return union_all(
-        count_orphans(tables[child], fk, tables[parent], pk, f"{child}.{fk}")
-        for child, fk, parent, pk in FOREIGN_KEYS
-    )
+    return count_orphans(m.tables(), FOREIGN_KEYS)
 
 
 def flat_match_view(m: Model) -> DataFrame:

@@ -1,7 +1,7 @@
 """Profiles and typed views of the raw staging table.
 
-These jobs read the staging rows directly: typing, blank profiles, rejected
-rows, repeated match ids and label, name and official variants. Group-level
+These jobs read the staging rows directly: typing, blank profiles,
+repeated match ids and label, name and official variants. Group-level
 counts are always aggregated in two steps (first by the finest key, then by
 the reported key), so a key shared by a third of the rows is combined
 map-side instead of being collected into one task.
@@ -20,14 +20,13 @@ from pyspark.sql.types import StringType
 from touchline.functions import (
     blank_to_null,
     int_prefix,
-    is_blank,
     not_blank,
     real_prefix,
     trim_spaces,
 )
 from touchline.operators.checks import check_not_null
 from touchline.plans.model import official_cells, team_cells, team_initials_variants
-from touchline.plans.schema import FINAL_STAGE, GROUP_STAGES, RAW_TEXT_COLUMNS, Model
+from touchline.plans.schema import FINAL_STAGE, GROUP_STAGES, RAW_TEXT_COLUMNS
 
 
 def typed_staging(raw: DataFrame) -> DataFrame:
@@ -63,93 +62,27 @@ def check_required_columns(raw: DataFrame) -> DataFrame:
     return check_not_null(raw, RAW_TEXT_COLUMNS)
 
 
-def rejected_rows(raw: DataFrame, model: Model) -> DataFrame:
-    """Every staging row that does not become a match, with the first reason it fails.
+def duplicate_match_report(raw: DataFrame) -> DataFrame:
+    """Match ids on two or more staging rows: rows, distinct trimmed versions, first source_order.
 
-    Reasons, in order: ``blank_key`` (match id or year blank, or a match id too large for a number), ``unresolved_dimension``
-    (edition, stage, venue, home or away team missing), ``null_goals`` and
-    ``duplicate_key`` (a usable row with a lower source_order has the same match id).
+    Repeated ids are found on narrow columns; only their rows are compared.
     """
-    home = model.teams.select(F.col("team").alias("home_team"), F.col("team_id").alias("home_id"))
-    away = model.teams.select(F.col("team").alias("away_team"), F.col("team_id").alias("away_id"))
-    rows = raw.select(
-        "source_order",
-        F.col("match_id").alias("raw_match_id"),
-        (is_blank("match_id") | int_prefix("match_id").isNull() | is_blank("year")).alias("blank_key"),
-        int_prefix("match_id").alias("match_id"),
-        int_prefix("year").alias("year"),
-        trim_spaces("stage").alias("stage"),
-        trim_spaces("stadium").alias("venue"),
-        trim_spaces("city").alias("city"),
-        trim_spaces("home_team_name").alias("home_team"),
-        trim_spaces("away_team_name").alias("away_team"),
-        (int_prefix("home_team_goals").isNull() | int_prefix("away_team_goals").isNull()).alias(
-            "null_goals"
-        ),
-    )
-    resolved = (
-        rows.join(model.editions, "year", "left")
-        .join(model.stages, "stage", "left")
-        .join(model.cities, "city", "left")
-        .join(model.venues, ["venue", "city_id"], "left")
-        .join(home, "home_team", "left")
-        .join(away, "away_team", "left")
-    )
-    unresolved = (
-        F.col("edition_id").isNull()
-        | F.col("stage_id").isNull()
-        | F.col("venue_id").isNull()
-        | F.col("home_id").isNull()
-        | F.col("away_id").isNull()
-    )
-    flagged = resolved.select(
-        "source_order",
-        "raw_match_id",
-        "match_id",
-        F.when(F.col("blank_key"), F.lit("blank_key"))
-        .when(unresolved, F.lit("unresolved_dimension"))
-        .when(F.col("null_goals"), F.lit("null_goals"))
-        .alias("reason"),
-    )
-    firsts = (
-        flagged.filter(F.col("reason").isNull())
-        .groupBy("match_id")
-        .agg(F.min("source_order").alias("first_source_order"))
-    )
-    return (
-        flagged.join(firsts, "match_id", "left")
-        .select(
-            "source_order",
-            F.col("raw_match_id").alias("match_id"),
-            F.coalesce(
-                F.col("reason"),
-                F.when(
-                    F.col("source_order") != F.col("first_source_order"), F.lit("duplicate_key")
-                ),
-            ).alias("reason"),
-        )
-        .filter(F.col("reason").isNotNull())
+    with_id = raw.filter(not_blank("match_id")).withColumn("id", int_prefix("match_id"))
+    repeated = (
+        with_id.groupBy("id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("source_order").alias("first_source_order"))
+        .filter(F.col("rows") >= 2)
     )
-
-
-def duplicate_match_report(raw: DataFrame) -> DataFrame:
-    """Match ids on two or more staging rows: rows, distinct trimmed versions, first source_order."""
-    version = F.struct(*[trim_spaces(c).alias(c) for c in RAW_TEXT_COLUMNS])
-    per_version = (
-        raw.filter(not_blank("match_id"))
-        .select(int_prefix("match_id").alias("match_id"), version.alias("v"), "source_order")
-        .groupBy("match_id", "v")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("source_order").alias("first"))
+    versions = (
+        with_id.join(repeated.select(F.col("id").alias("repeated_id")), F.col("id").eqNullSafe(F.col("repeated_id")), "left_semi")
+        .select("id", *[trim_spaces(c).alias(c) for c in RAW_TEXT_COLUMNS])
+        .distinct()
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("versions"))
+        .withColumnRenamed("id", "version_id")
     )
-    return (
-        per_version.groupBy("match_id")
-        .agg(
-            F.sum("n").alias("rows"),
-            F.count(F.lit(1)).alias("versions"),
-            F.min("first").alias("first_source_order"),
-        )
-        .filter(F.col("rows") >= 2)
-        .select("match_id", F.col("rows").cast("bigint"), "versions", "first_source_order")
+    return repeated.join(versions, F.col("id").eqNullSafe(F.col("version_id"))).select(
+        F.col("id").alias("match_id"), "rows", "versions", "first_source_order"
     )
 
 

@@ -109,21 +109,25 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 
 
 def delivery_file_summary(classified: DataFrame) -> DataFrame:
-    """Per file: line counts by kind, repeated record lines, header order and line endings."""
-    firsts = classified.groupBy("file_name", "text").agg(F.min("line_no").alias("first_line_no"))
-    flagged = classified.join(firsts, ["file_name", "text"]).withColumn(
-        "repeated",
-        (F.col("kind") == "record") & (F.col("line_no") > F.col("first_line_no")),
-    )
+    """Per file: line counts by kind, repeated record lines, header order and line endings.
+
+    Equal lines of a file are counted first. All but one of them repeat an earlier
+    line, or all of them if the header, which comes first, reads the same.
+    """
+    kind = F.col("kind")
     standard = F.array(*[F.lit(h) for h in CSV_HEADERS])
-    return flagged.groupBy("file_name").agg(
+    per_text = classified.groupBy("file_name", "text").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("kind") == "record").alias("records"),
-        F.count_if(F.col("kind") == "blank").alias("blank_lines"),
-        F.count_if(F.col("kind") == "malformed").alias("malformed"),
-        F.count_if("repeated").alias("repeated"),
-        F.max(F.when(F.col("kind") == "header", F.col("header") == standard)).alias(
-            "standard_order"
-        ),
+        F.count_if(kind == "record").alias("records"),
+        F.count_if(kind == "blank").alias("blank_lines"),
+        F.count_if(kind == "malformed").alias("malformed"),
+        F.count_if(kind == "header").alias("headers"),
+        F.max(F.when(kind == "header", F.col("header") == standard)).alias("standard_order"),
+        F.max("crlf").alias("crlf"),
+    )
+    repeated = F.greatest(F.col("records") - F.when(F.col("headers") > 0, 0).otherwise(1), F.lit(0))
+    return per_text.withColumn("repeated", repeated).groupBy("file_name").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "records", "blank_lines", "malformed", "repeated")],
+        F.max("standard_order").alias("standard_order"),
         F.max("crlf").alias("crlf"),
     )

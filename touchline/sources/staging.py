@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.keys import assign_dense_ids
 from touchline.plans.schema import CSV_HEADERS, RAW_TEXT_COLUMNS
+from touchline.sources.tables import new_run_folder, write_table
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -29,42 +29,56 @@ def read_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 QUOTED_EMPTY = "\u0000quoted-empty\u0000"
 
 
-def _cell(name: str):
-    value = F.col(name).cast("string")
-    return F.when(value == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(value)
-
-
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load flat CSV files with a header row as a staging table.
+    """Load flat CSV files as a staging table, each file by its own header line.
 
-    Columns are mapped by header name to the snake_case staging names and read
-    as strings; an empty cell is NULL and ``""`` is the empty string. Each row
-    gets a ``source_order`` that follows file order across splits (file path,
-    byte offset of the split, then position within the split), so "first row
-    wins" rules stay deterministic.
+    Cells are read as strings: an empty cell is NULL, ``""`` is the empty string, and
+    quoted fields may hold line breaks. Files may list the fields in any order; a
+    field that a file lacks is NULL. ``source_order`` counts the records from 1, by
+    file path and then by position in the file.
+
+    A file is read by one task, because a quoted line break can't be told from the
+    end of a record in the middle of a file. The records are in file order already, so
+    only one row per file (its first record, the header, and its length) is sorted.
     """
-    raw = (
-        spark.read.option("header", True)
+    lines = (
+        spark.read.option("header", False)
+        .option("multiLine", True)
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", QUOTED_EMPTY)
         .csv(path)
     )
-    by_header = dict(zip(CSV_HEADERS, RAW_TEXT_COLUMNS))
-    cols = [
-        (_cell(f"`{h}`") if h in raw.columns else F.lit(None).cast("string")).alias(c)
-        for h, c in by_header.items()
-    ]
-    ordered = raw.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        *cols,
+    records = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("row"),
+        F.array(*lines.columns).alias("cells"),
+    )
+    earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (
+        records.groupBy("file")
+        .agg(F.min_by("cells", "row").alias("header"), F.min("row").alias("header_row"), F.count(F.lit(1)).alias("size"))
+        .select("file", "header", "header_row", F.coalesce(F.sum(F.col("size") - 1).over(earlier_files), F.lit(0)).alias("before"))
     )
-    numbered = assign_dense_ids(ordered, ["_file", "_block", "_row"], "source_order")
-    return numbered.select(
-        "source_order", *RAW_TEXT_COLUMNS, F.current_timestamp().alias("received_at")
+    return (
+        records.join(files, "file")
+        .filter(F.col("row") > F.col("header_row"))
+        .select(
+            (F.col("before") + F.col("row") - F.col("header_row")).alias("source_order"),
+            *[_cell(header).alias(column) for header, column in zip(CSV_HEADERS, RAW_TEXT_COLUMNS)],
+            F.current_timestamp().alias("received_at"),
+        )
     )
+
+
+def _cell(header: str) -> Column:
+    """The value in the column that the file's header calls ``header``."""
+    position = F.array_position("header", F.lit(header)).cast("int")
+    value = F.when(position > 0, F.element_at("cells", position))
+    return F.when(value == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(value)
+
+
+def import_flat_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Write the flat CSV files at ``path`` as a staging table in a new run folder; returns the stored table."""
+    return write_table(read_raw_csv(spark, path), f"{new_run_folder(spark, 'staging')}/match_rows.parquet")

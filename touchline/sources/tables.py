@@ -61,17 +61,22 @@ def lasting_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/{job}" if root else new_run_folder(spark, job)
 
 
-def publish(spark: SparkSession, name: str, folder: str) -> None:
-    """Make ``folder`` the current version of ``name`` for later runs. Does nothing without a state folder."""
-    root = state_root(spark)
+def publish(spark: SparkSession, name: str, folder: str, root: str | None = None) -> None:
+    """Make ``folder`` the current version of ``name`` for later runs.
+
+    Versions are kept under ``root``, or under the state folder; without either nothing happens.
+    The new version counts from the moment its entry is written, so a run that fails before leaves
+    the last one in place.
+    """
+    root = root or state_root(spark)
     if root:
         entry = spark.range(1).select(F.current_timestamp().alias("published_at"), F.lit(folder).alias("folder"))
         entry.write.mode("append").parquet(f"{root}/versions/{name}")
 
 
-def published(spark: SparkSession, name: str) -> str | None:
+def published(spark: SparkSession, name: str, root: str | None = None) -> str | None:
     """The folder published last as ``name``, or None."""
-    root = state_root(spark)
+    root = root or state_root(spark)
     if not root:
         return None
     try:

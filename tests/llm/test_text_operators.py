@@ -137,6 +137,20 @@ def test_similar_documents_equal_brute_force(documents, texts):
     assert found == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    base, other, third = prose(50, 200), prose(51, 200), prose(52, 200)
+    rows = [(7, base), (7, base), (7, other), (3, edited(other, 4)), (None, third), (None, edited(third, 9)), (9, edited(base, 8)),
+            (None, None), (None, None), (7, ""), (5, prose(53, 40)), (5, prose(54, 40))]
+    documents = spark.createDataFrame([(*row, "clash", True) for row in rows], "doc_id long, text string, holder string, _x boolean").repartition(3)
+    named = Counter((r.doc_id, r.component_id) for r in jaccard_join.link_documents(documents).collect())
+    assert named == {(7, 7): 3, (7, 3): 1, (3, 3): 1, (None, None): 4, (9, 7): 1, (5, 5): 2}
+    kept = jaccard_join.keep_one_of_each_group(documents)
+    assert kept.columns == documents.columns
+    found = Counter((r.doc_id, r.text) for r in kept.collect())
+    thirds = found.pop((None, third), 0) + found.pop((None, edited(third, 9)), 0)
+    assert thirds == 1 and found == Counter([rows[0], rows[3], *rows[7:]])
+
+
 def test_benchmark_items_are_found_and_removed(spark):
     items = [(1, prose(20, 30)), (2, prose(21, 14)), (3, "Two words"), (4, None), (5, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -29,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.blocks import meet
@@ -170,12 +170,43 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     documents link when the n-grams of ``words`` words they share are at least
     ``percent`` % of those that either has. Returns doc_id, n_shingles and
     component_id, the smallest doc_id that links lead to. NULL and blank texts
-    have no n-grams and stand alone. Repeated ids give a row each. Stores
-    intermediate tables under the session's output folder.
+    have no n-grams and stand alone. Repeated and NULL ids give a row each; a
+    group is named by a NULL id only if it has no other. Stores intermediate
+    tables under the session's output folder.
     """
+    return _groups(documents, words, percent).select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("holder.doc_id")).otherwise(F.col("doc_id")).alias("component_id")
+    )
+
+
+def keep_one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group that ``link_documents`` finds: that with the smallest doc_id.
+
+    NULL ids count as the largest. Rows equal in id and text are copies like any
+    others. All rows with a NULL or blank text stay.
+    """
+    groups = _groups(documents, words, percent).filter("n_shingles > 0")
+    # Rows that go, and rows that stay but stand in the table more than once.
+    marks = (
+        groups.groupBy("row_key")
+        .agg(F.max(F.col("row_key") == F.col("holder.row_key")).alias("_stays"), F.count(F.lit(1)).alias("_rows"))
+        .filter("NOT _stays OR _rows > 1")
+        .select(F.col("row_key").alias("_row_key"), "_stays")
+    )
+    marked = documents.withColumn("_row_key", _row_key()).join(marks, "_row_key", "left")
+    repeated = marked.filter("_stays").dropDuplicates(["_row_key"])
+    return marked.filter("_stays IS NULL").unionByName(repeated).select(documents.columns)
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, row_key and n_shingles of every row, and the holder of its group (NULL without n-grams)."""
     spark = documents.sparkSession
     folder = new_run_folder(spark, "jaccard-join")
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text", _row_key().alias("row_key"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -189,12 +220,12 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                     # Copies that a task meets again need no signatures.
                     signatures.append(None if name is None or name in seen else band_signatures(ngrams, percent).view(np.int64))
                     seen.add(name)
-                ids = batch.column("doc_id").slice(part.first, part.last - part.first)
-                columns = [ids, pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(signatures, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "ngram_set", "signatures"])
+                own = batch.slice(part.first, part.last - part.first)
+                columns = [own.column("doc_id"), own.column("row_key"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(signatures, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "n_shingles", "ngram_set", "signatures"])
 
     sets = write_table(
-        documents.mapInArrow(describe, "doc_id long, n_shingles long, ngram_set long, signatures array<long>"), f"{folder}/sets"
+        documents.mapInArrow(describe, "doc_id long, row_key long, n_shingles long, ngram_set long, signatures array<long>"), f"{folder}/sets"
     )
     bands = sets.filter("signatures IS NOT NULL").select("ngram_set", F.explode("signatures").alias("signature"))
     shared = (
@@ -210,8 +241,10 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         .groupBy("ngram_set")
         .agg(F.collect_list(F.struct("block", "low", "high")).alias("meetings"))
     )
-    holders = sets.groupBy("ngram_set").agg(F.min("doc_id").alias("doc_id"))
-    texts = documents.join(wanted.join(holders, "ngram_set"), "doc_id").select("ngram_set", "text", "meetings")
+    holder = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    holders = sets.filter("ngram_set IS NOT NULL").groupBy("ngram_set").agg(F.min(holder).alias("holder"))
+    chosen = wanted.join(holders, "ngram_set").select("ngram_set", "meetings", F.col("holder.row_key").alias("row_key"))
+    texts = documents.join(chosen, "row_key").select("ngram_set", "text", "meetings")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,8 +268,6 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     components = connected_components(linked, links).withColumnRenamed("node", "ngram_set")
     named = holders.join(components, "ngram_set", "left").withColumn("component", F.coalesce("component", "ngram_set"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = named.join(smallest, "component").select("ngram_set", "component_id")
-    return sets.join(by_set, "ngram_set", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    smallest = named.groupBy("component").agg(F.min("holder").alias("holder"))
+    by_set = named.select("ngram_set", "component").join(smallest, "component").select("ngram_set", "holder")
+    return sets.join(by_set, "ngram_set", "left").select("doc_id", "row_key", "n_shingles", "holder")

@@ -28,9 +28,7 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    groups = jaccard_join.link_documents(documents, words=5, percent=80)
-    others = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    return jaccard_join.keep_one_of_each_group(documents, words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

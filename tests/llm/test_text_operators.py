@@ -184,11 +184,33 @@ def test_models_without_examples(documents, nothing):
 
 def test_page_text(spark):
     article = "<nav>menu</nav><article><h1>A &amp; B</h1><p>one<br>two  three<p><b>four</b><div class='comments'>no</div></article><footer>f"
-    pages = [(1, "http://a.org/1", article), (2, "http://a.org/2", article + " "), (3, "http://b.org/1", "<p>Shared note</p><p>Only here</p>"),
-             (4, "http://b.org/2", "<p>Shared note</p><p>And here"), (5, None, None), (6, "x", "")]
+    note, long = "<p>Shared note that all pages of the host have</p>", prose(60, 30)
+    pages = [(1, "http://a.org/1", article), (2, "http://a.org/2", article + " "), (5, None, None), (6, "x", "")]
+    pages += [(10 + i, f"http://b.org/{i}", f"{note}<p>Only here {i}</p>") for i in range(5)]
+    # Text beside an article, and a notice inside it under a class name that says nothing.
+    pages += [(20 + i, f"http://c.org/{i}", f"<p>Lead {i}</p><article><p>Text {i}</p><div class='x7'>{note}<p>OK</p></div></article>") for i in range(5)]
+    # Two addresses of one text, and a heading and a sentence on two pages of five.
+    pages += [(30 + i, f"http://d.org/{i}", f"<h2>Summary</h2><p>{long}</p>" + (f"<p>{i}" if i > 1 else "")) for i in range(4)]
+    pages += [(34 + i, f"http://d.org/x{i}", f"<p>Alone {i}</p>") for i in range(4)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in html_text.extract_text(frame).collect()}
-    assert found == {1: "A & B\n\none two three\n\nfour", 2: "A & B\n\none two three\n\nfour", 3: "Only here", 4: "And here", 5: "", 6: ""}
+    expected = {1: "A & B\n\none two three\n\nfour", 2: "A & B\n\none two three\n\nfour", 5: "", 6: ""}
+    expected |= {10 + i: f"Only here {i}" for i in range(5)} | {20 + i: f"Lead {i}\n\nText {i}" for i in range(5)}
+    expected |= {30 + i: f"Summary\n\n{long}" + (f"\n\n{i}" if i > 1 else "") for i in range(4)} | {34 + i: f"Alone {i}" for i in range(4)}
+    assert found == expected
+
+
+def test_repeated_blocks_equal_brute_force():
+    chance = random.Random(8)
+    for _ in range(300):
+        pages = [list(p) for p in {tuple(chance.randint(0, 5) for _ in range(chance.randint(1, 7))) for _ in range(chance.randint(1, 12))}]
+        lengths = [[(5, 13, 20, 39, 40, 90)[b] for b in p] for p in pages]
+        runs = {tuple(p[i:j]): set() for p in pages for i in range(len(p)) for j in range(i + 1, len(p) + 1)}
+        for run, owners in runs.items():
+            owners |= {k for k, p in enumerate(pages) if any(tuple(p[i : i + len(run)]) == run for i in range(len(p)))}
+        boilerplate = {r for r, o in runs.items() if len(o) >= max(4, 0.3 * len(pages)) and sum((5, 13, 20, 39, 40, 90)[b] for b in r) >= 40}
+        expected = [sorted({k for i in range(len(p)) for j in range(i + 1, len(p) + 1) if tuple(p[i:j]) in boilerplate for k in range(i, j)}) for p in pages]
+        assert html_text.repeated_blocks(pages, lengths) == expected
 
 
 def test_url_verdicts(spark):

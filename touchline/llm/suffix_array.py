@@ -102,13 +102,10 @@ def _order_groups(n: int, group: list[int], previous: list[int]) -> list[int]:
     return result
 
 
-def common_prefixes(symbols: np.ndarray, order: list[int], weights: np.ndarray) -> np.ndarray:
-    """For each suffix, the weight of the longest prefix it shares with any other suffix.
-
-    ``weights`` gives every symbol's weight, such as the bytes it stands for.
-    """
+def neighbour_prefixes(symbols: np.ndarray, order: list[int]) -> np.ndarray:
+    """For each suffix, how many symbols it shares with the suffix before it in ``order``."""
     n = len(order)
-    values, total = symbols.tolist(), np.concatenate([[0], np.cumsum(weights)])
+    values = symbols.tolist()
     before = [-1] * n
     for left, right in zip(order, order[1:]):
         before[right] = left
@@ -125,9 +122,18 @@ def common_prefixes(symbols: np.ndarray, order: list[int], weights: np.ndarray)
         shared[i] = length
         if length:
             length -= 1
-    own = np.asarray(shared, dtype=np.int64)
+    return np.asarray(shared, dtype=np.int64)
+
+
+def common_prefixes(symbols: np.ndarray, order: list[int], weights: np.ndarray) -> np.ndarray:
+    """For each suffix, the weight of the longest prefix it shares with any other suffix.
+
+    ``weights`` gives every symbol's weight, such as the bytes it stands for.
+    """
+    total = np.concatenate([[0], np.cumsum(weights)])
+    own = neighbour_prefixes(symbols, order)
     best = own.copy()
     ranked = np.asarray(order, dtype=np.int64)
     best[ranked[:-1]] = np.maximum(own[ranked[:-1]], own[ranked[1:]])
-    starts = np.arange(n)
+    starts = np.arange(len(order))
     return total[starts + best] - total[starts]

@@ -176,6 +176,13 @@ def test_learned_models_on_held_out_documents(spark, tables_medium):
     assert sum(r.lang == r.lang_pred for r in named) >= 0.97 * len(named) > 0
 
 
+def test_constant_term_does_not_depend_on_the_bound(spark):
+    documents = spark.createDataFrame([(i, prose(100 + i, 20)) for i in range(60)], "doc_id long, text string")
+    labels = documents.select("doc_id", (F.col("doc_id") >= 10).cast("int").alias("quality"))
+    every, few = (quality_classifier.train(documents, labels, max_documents=n).bias for n in (100, 8))
+    assert few == pytest.approx(every) == pytest.approx(np.log(51 / 11))
+
+
 def test_models_without_examples(documents, nothing):
     labels = nothing.select("doc_id", F.lit(1).alias("quality"))
     assert {r.score for r in quality_classifier.score(documents, quality_classifier.train(documents, labels)).collect()} == {0.5}

@@ -84,10 +84,13 @@ def train(
 
     At most ``max_documents`` rows of each label take part, those with the
     lowest hash of their id, so the fit needs bounded memory and doesn't depend
-    on the order of rows. Rows without a label are ignored. With one label
+    on the order of rows. The constant term follows the numbers of all labels, so
+    it doesn't depend on the bound. Rows without a label are ignored. With one label
     only, or no rows, all scores are equal.
     """
-    chosen = bounded_sample(labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1)), "quality", max_documents)
+    known = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1))
+    sizes = {int(row.quality): row["count"] for row in known.groupBy("quality").count().collect()}
+    chosen = bounded_sample(known, "quality", max_documents)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = []
     features = labelled.mapInArrow(_labelled_features, "doc_id long, quality int, buckets binary, counts binary")
@@ -106,7 +109,9 @@ def train(
             growth = (np.sqrt(squares[buckets] + slope**2) - np.sqrt(squares[buckets])) / alpha
             pull[buckets] += slope - growth * weights
             squares[buckets] += slope**2
-    return QualityModel(_weights(pull, squares, alpha, beta, l1, l2).astype(np.float32), bias)
+    # The sample holds fewer of a label than there are: give the scores the odds of the whole table.
+    left_out = [np.log((sizes.get(label, 0) + 1) / (min(sizes.get(label, 0), max_documents) + 1)) for label in (0, 1)]
+    return QualityModel(_weights(pull, squares, alpha, beta, l1, l2).astype(np.float32), bias + float(left_out[1] - left_out[0]))
 
 
 def _weights(pull, squares, alpha, beta, l1, l2):

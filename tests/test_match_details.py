@@ -133,3 +133,11 @@ def test_damaged_models_are_reported(spark):
     orphans = dict(spark_rows(count_orphans(damaged.tables(), FOREIGN_KEYS)))
     assert len(orphans) == len(FOREIGN_KEYS)
     assert {k: n for k, n in orphans.items() if n} == {"matches.away_team_id": 2, "matches.stage_id": 3, "matches.venue_id": 3}
+
+
+def test_csv_files_with_fewer_fields_do_not_narrow_the_others(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Year,Stage\n1930,Final\n')
+    (tmp_path / "b.csv").write_text('Stage,Year,City\nGroup 1,1934,"Rome, Italy"\n')
+    (tmp_path / "c.csv").write_text('City\nBern\n')
+    got = read_raw_csv(spark, str(tmp_path)).orderBy("source_order").select("source_order", "year", "stage", "city").collect()
+    assert [tuple(r) for r in got] == [(1, "1930", "Final", None), (2, "1934", "Group 1", "Rome, Italy"), (3, None, None, "Bern")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.plans.schema import CSV_HEADERS, RAW_TEXT_COLUMNS
@@ -41,15 +41,8 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     end of a record in the middle of a file. The records are in file order already, so
     only one row per file (its first record, the header, and its length) is sorted.
     """
-    lines = (
-        spark.read.option("header", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", QUOTED_EMPTY)
-        .csv(path)
-    )
+    width = _widest_header(spark, path)
+    lines = _csv_reader(spark).schema(", ".join(f"_c{i} string" for i in range(width))).csv(path)
     records = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("row"),
@@ -72,6 +65,33 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return (
+        spark.read.option("header", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", QUOTED_EMPTY)
+    )
+
+
+def _widest_header(spark: SparkSession, path: str) -> int:
+    """At least as many fields as any file's header has: its commas, quoted ones included, and one.
+
+    Left to itself, the reader takes the number of fields from one file and drops what
+    others have beyond it.
+    """
+    # A record with more fields than the schema is kept whole in the column for such records.
+    records = _csv_reader(spark).option("columnNameOfCorruptRecord", "whole").schema("_c0 string, whole string").csv(path)
+    headers = (
+        records.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"), F.struct("_c0", "whole").alias("record"))
+        .groupBy("file")
+        .agg(F.min_by("record", "row").alias("header"))
+    )
+    return (headers.agg(F.max(F.regexp_count("header.whole", F.lit(",")))).first()[0] or 0) + 1
+
+
 def _cell(header: str) -> Column:
     """The value in the column that the file's header calls ``header``."""
     position = F.array_position("header", F.lit(header)).cast("int")

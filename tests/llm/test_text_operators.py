@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import bpe, decontamination, fertility, html_text, jaccard_join, language_id
 from touchline.llm import quality_classifier, repeated_passages, sharding, url_filter
+from touchline.llm.sampling import bounded_sample
 from touchline.llm.suffix_array import common_prefixes, suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, size string, score string"
@@ -183,6 +184,15 @@ def test_constant_term_does_not_depend_on_the_bound(spark):
     assert few == pytest.approx(every) == pytest.approx(np.log(51 / 11))
 
 
+def test_samples_are_ranked_in_parts_first(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 3 == 0).alias("label"))
+    sample = bounded_sample(rows, "label", 1200)
+    assert "hashpartitioning(label" in (plan := sample._jdf.queryExecution().toString()) and re.search(r"hashpartitioning\(label#\d+, _part#", plan)
+    ranked = rows.orderBy(F.xxhash64("doc_id")).collect()
+    lowest = {r.doc_id for label in (True, False) for r in [r for r in ranked if r.label == label][:1200]}
+    assert sorted(r.doc_id for r in sample.collect()) == sorted(lowest)
+
+
 def test_models_without_examples(documents, nothing):
     labels = nothing.select("doc_id", F.lit(1).alias("quality"))
     assert {r.score for r in quality_classifier.score(documents, quality_classifier.train(documents, labels)).collect()} == {0.5}

@@ -23,7 +23,7 @@ PASSAGE_BYTES = 256
 def keep_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier holds for bad rather than good."""
     model = quality_classifier.train(documents, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality_classifier.score(documents, model).filter(F.col("score") >= 0.5).select(documents.columns)
+    return quality_classifier.score(documents, model).filter(F.col("score") >= quality_classifier.GOOD_SCORE).select(documents.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

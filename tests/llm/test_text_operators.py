@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchline.llm import bpe, decontamination, fertility, html_text, jaccard_join, language_id
 from touchline.llm import quality_classifier, repeated_passages, sharding, url_filter
 from touchline.llm.sampling import bounded_sample
@@ -193,6 +194,13 @@ def test_samples_are_ranked_in_parts_first(spark):
     assert sorted(r.doc_id for r in sample.collect()) == sorted(lowest)
 
 
+def test_pipeline_drops_what_does_not_count_as_good(spark, tmp_path):
+    documents = spark.createDataFrame([(i, "") for i in range(30)], "doc_id long, text string")
+    documents.select("doc_id", (F.col("doc_id") < 18).cast("int").alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    # Without words, every score is the share of good labels, about 0.6.
+    assert corpus_pipeline.keep_good_quality(spark, documents, str(tmp_path)).count() == 0
+
+
 def test_models_without_examples(documents, nothing):
     labels = nothing.select("doc_id", F.lit(1).alias("quality"))
     assert {r.score for r in quality_classifier.score(documents, quality_classifier.train(documents, labels)).collect()} == {0.5}

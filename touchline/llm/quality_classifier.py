@@ -22,6 +22,9 @@ from touchline.llm.text_batches import SpanHashes, lower_ascii, mix, schema_with
 
 FEATURE_BITS = 18
 
+# From this score on a document counts as good.
+GOOD_SCORE = 0.7
+
 # What a word looks like: A for capitals, a for other letters, 0 for digits; other characters as they are.
 _SHAPE = np.arange(256, dtype=np.uint8)
 _SHAPE[ord("A") : ord("Z") + 1] = ord("A")

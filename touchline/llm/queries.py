@@ -81,7 +81,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").filter(~_held_out(4, 2))
     return quality_classifier.score(documents, quality_classifier.train(documents, labels)).select(
-        "doc_id", _held_out(4, 2).alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")
+        "doc_id", _held_out(4, 2).alias("held_out"), "score", F.when(F.col("score") >= quality_classifier.GOOD_SCORE, 1).otherwise(0).alias("predicted")
     )
 
 

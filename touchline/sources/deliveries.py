@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.plans.schema import CSV_HEADERS, RAW_TEXT_COLUMNS
+from touchline.sources.csv_records import fields_named
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, where quoted parts may hold commas. Nothing matched is
+# given back, so a line is scanned once and its length doesn't matter.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def strip_carriage_return(col: str = "line") -> Column:
@@ -25,7 +26,7 @@ def strip_carriage_return(col: str = "line") -> Column:
 
 def split_fields(col) -> Column:
     """Split a CSV line into its raw fields (quotes still on), keeping empty fields."""
-    return F.split(col, FIELD_SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), col), F.lit(FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -33,7 +34,7 @@ def unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return (
-        F.when(quoted, F.regexp_replace(inner, '""', '"'))
+        F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
         .when(field == F.lit(""), F.lit(None).cast("string"))
         .otherwise(field)
     )
@@ -52,21 +53,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         strip_carriage_return().alias("text"),
         F.col("line").endswith("\r").alias("crlf"),
-    ).withColumn("raw_fields", split_fields(F.col("text")))
+    ).withColumn("fields", F.transform(split_fields(F.col("text")), unquote))
     headers = (
         prepared.groupBy("file_name")
-        .agg(F.min(F.struct("line_no", "raw_fields")).alias("h"))
+        .agg(F.min(F.struct("line_no", "fields")).alias("h"))
         .select(
             "file_name",
             F.col("h.line_no").alias("header_line_no"),
-            F.transform("h.raw_fields", unquote).alias("header"),
+            F.col("h.fields").alias("header"),
         )
     )
     joined = prepared.join(headers, "file_name")
     kind = (
         F.when(F.col("line_no") == F.col("header_line_no"), F.lit("header"))
         .when(F.col("text") == F.lit(""), F.lit("blank"))
-        .when(F.size("raw_fields") == F.size("header"), F.lit("record"))
+        .when(F.size("fields") == F.size("header"), F.lit("record"))
         .otherwise(F.lit("malformed"))
     )
     return joined.select(
@@ -75,26 +76,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "text",
         "crlf",
         "header",
-        F.size("raw_fields").alias("field_count"),
-        F.transform("raw_fields", unquote).alias("fields"),
+        F.size("fields").alias("field_count"),
+        "fields",
         kind.alias("kind"),
     )
 
 
 def records_by_header(classified: DataFrame) -> DataFrame:
     """Record lines as staging columns, each field taken by its header name."""
-    records = classified.filter(F.col("kind") == "record")
-    return records.select(
-        "file_name",
-        "line_no",
-        *[_field(h, c) for h, c in zip(CSV_HEADERS, RAW_TEXT_COLUMNS)],
-    )
-
-
-def _field(header: str, column: str) -> Column:
-    """The value under ``header``, or NULL when the file's header lacks that name."""
-    pos = F.array_position("header", F.lit(header)).cast("int")
-    return F.when(pos > 0, F.element_at("fields", pos)).cast("string").alias(column)
+    records = classified.filter(F.col("kind") == "record").withColumn("cells", fields_named(CSV_HEADERS, "header", "fields"))
+    return records.select("file_name", "line_no", *[F.get("cells", F.lit(i)).alias(column) for i, column in enumerate(RAW_TEXT_COLUMNS)])
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.plans.schema import CSV_HEADERS, RAW_TEXT_COLUMNS
+from touchline.sources.csv_records import fields_named, read_records, record_fields
 from touchline.sources.tables import new_run_folder, write_table
 
 
@@ -24,81 +25,33 @@ def read_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "match_rows")
 
 
-# Marker the CSV reader gives a quoted empty field, so that it can be told
-# apart from an empty unquoted field (which the reader makes NULL).
-QUOTED_EMPTY = "\u0000quoted-empty\u0000"
-
-
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load flat CSV files as a staging table, each file by its own header line.
+    """Load flat CSV files as a staging table, each file by its own header record.
 
     Cells are read as strings: an empty cell is NULL, ``""`` is the empty string, and
     quoted fields may hold line breaks. Files may list the fields in any order; a
     field that a file lacks is NULL. ``source_order`` counts the records from 1, by
-    file path and then by position in the file.
-
-    A file is read by one task, because a quoted line break can't be told from the
-    end of a record in the middle of a file. The records are in file order already, so
-    only one row per file (its first record, the header, and its length) is sorted.
+    file path and then by position in the file. A large file is read by many tasks
+    (see :func:`touchline.sources.csv_records.read_records`).
     """
-    width = _widest_header(spark, path)
-    lines = _csv_reader(spark).schema(", ".join(f"_c{i} string" for i in range(width))).csv(path)
-    records = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("row"),
-        F.array(*lines.columns).alias("cells"),
-    )
+    records = read_records(spark, path)
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (
-        records.groupBy("file")
-        .agg(F.min_by("cells", "row").alias("header"), F.min("row").alias("header_row"), F.count(F.lit(1)).alias("size"))
-        .select("file", "header", "header_row", F.coalesce(F.sum(F.col("size") - 1).over(earlier_files), F.lit(0)).alias("before"))
-    )
+    sizes = records.groupBy("file").agg((F.max("number") - 1).alias("size"))
+    before = sizes.select("file", F.coalesce(F.sum("size").over(earlier_files), F.lit(0)).alias("before"))
+    headers = records.filter("number = 1").select("file", record_fields("text").alias("header"))
     return (
-        records.join(files, "file")
-        .filter(F.col("row") > F.col("header_row"))
+        records.filter("number > 1")
+        .select("file", "number", record_fields("text").alias("fields"))
+        .join(headers.join(before, "file"), "file")
+        .withColumn("cells", fields_named(CSV_HEADERS, "header", "fields"))
         .select(
-            (F.col("before") + F.col("row") - F.col("header_row")).alias("source_order"),
-            *[_cell(header).alias(column) for header, column in zip(CSV_HEADERS, RAW_TEXT_COLUMNS)],
+            (F.col("before") + F.col("number") - 1).alias("source_order"),
+            *[F.get("cells", F.lit(i)).alias(column) for i, column in enumerate(RAW_TEXT_COLUMNS)],
             F.current_timestamp().alias("received_at"),
         )
     )
 
 
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    return (
-        spark.read.option("header", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", QUOTED_EMPTY)
-    )
-
-
-def _widest_header(spark: SparkSession, path: str) -> int:
-    """At least as many fields as any file's header has: its commas, quoted ones included, and one.
-
-    Left to itself, the reader takes the number of fields from one file and drops what
-    others have beyond it.
-    """
-    # A record with more fields than the schema is kept whole in the column for such records.
-    records = _csv_reader(spark).option("columnNameOfCorruptRecord", "whole").schema("_c0 string, whole string").csv(path)
-    headers = (
-        records.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"), F.struct("_c0", "whole").alias("record"))
-        .groupBy("file")
-        .agg(F.min_by("record", "row").alias("header"))
-    )
-    return (headers.agg(F.max(F.regexp_count("header.whole", F.lit(",")))).first()[0] or 0) + 1
-
-
-def _cell(header: str) -> Column:
-    """The value in the column that the file's header calls ``header``."""
-    position = F.array_position("header", F.lit(header)).cast("int")
-    value = F.when(position > 0, F.element_at("cells", position))
-    return F.when(value == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(value)
-
-
 def import_flat_csv(spark: SparkSession, path: str) -> DataFrame:
     """Write the flat CSV files at ``path`` as a staging table in a new run folder; returns the stored table."""
     return write_table(read_raw_csv(spark, path), f"{new_run_folder(spark, 'staging')}/match_rows.parquet")

@@ -62,12 +62,20 @@ def test_model_sizes(model):
     }
 
 
-def test_referee_role_wins_the_country_and_cells_without_parenthesis_resolve_to_null(model):
+def test_referee_role_wins_the_country_and_cells_without_parenthesis_name_nobody(model):
     assert sorted(rows(model.officials)) == [(1, "DOE Kim", "CCC"), (2, "ROE Sam", "AAA")]
     referee = {r["match_id"]: r["referee_id"] for r in model.matches.collect()}
     assert referee == {1: 2, 2: 1, 3: None, 4: None}
 
 
+def test_cells_without_parenthesis_name_the_official_without_a_name(spark):
+    game = ("2002", "Final", "Park", "Alton", "Avia", "Bora", "1", "0", None, None)
+    rows_ = [_row(1, "1", *game, "(BRA)"), _row(2, "2", *game, "NAME", " "), _row(3, "3", *game, None, "ROE Sam (AAA)")]
+    model = materialize_model(spark.createDataFrame(rows_, STAGING_DDL), new_run_folder(spark, "unnamed"))
+    assert sorted(rows(model.officials)) == [(1, "", "BRA"), (2, "ROE Sam", "AAA")]
+    assert sorted(rows(model.matches.select("match_id", "referee_id", "assistant1_id"))) == [(1, 1, None), (2, 1, 1), (3, None, 2)]
+
+
 def test_first_surviving_row_wins(model):
     attendance = {r["match_id"]: r["attendance"] for r in model.matches.collect()}
     assert attendance == {1: 1000.0, 2: 3000.0, 3: None, 4: 2001.0}

@@ -56,7 +56,7 @@ def test_mentions_folds_a_to_z_only(spark):
 def test_official_cells_split_into_name_and_country(spark):
     cells = ["A (B) C (D)", "(B)", "A (B", "NO COUNTRY", None]
     got = one_column(spark, cells).select(official_name("v"), official_country("v")).collect()
-    assert [tuple(r) for r in got] == [("A", "B C D"), ("", "B"), ("A", "B"), (None, None), (None, None)]
+    assert [tuple(r) for r in got] == [("A", "B C D"), ("", "B"), ("A", "B"), ("", None), (None, None)]
 
 
 def test_dense_ids_follow_the_order_across_many_ranges(spark):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+import random
+
 import uuid
 from pathlib import Path
 
@@ -50,6 +53,33 @@ def test_versions_follow_arrival_and_ignore_repeats(spark):
     assert [r.valid_to for r in got] == [r.valid_from for r in got[1:]] + [None]
 
 
+def test_versions_of_one_match_spread_over_many_ranges(spark):
+    chance = random.Random(2)
+    rows = []
+    for order in range(3000):
+        match_id = "1" if chance.random() < 0.7 else str(chance.randint(2, 9))
+        stage = chance.choice(["A", "B", None]) if match_id != "1" or order % 900 < 60 else "A"
+        cells = dict.fromkeys(RAW_TEXT_COLUMNS) | {"match_id": match_id, "stage": stage, "city": "X" if order % 700 < 300 else None}
+        rows.append((order, *cells.values(), datetime.datetime(2026, 3, 1) + datetime.timedelta(minutes=chance.randint(0, 5000))))
+    want = []
+    for match_id in "123456789":
+        before = None
+        for row in sorted((r for r in rows if dict(zip(RAW_TEXT_COLUMNS, r[1:]))["match_id"] == match_id), key=lambda r: (r[-1], r[0])):
+            values = dict(zip(RAW_TEXT_COLUMNS, row[1:]))
+            now = {"city": values["city"], "stage": values["stage"]}
+            if now == before:
+                want[-1][4] += 1
+                continue
+            changed = [c for c in now if before and now[c] != before[c]]
+            if before:
+                want[-1][3] = row[-1]
+            want.append([int(match_id), want[-1][1] + 1 if before else 1, row[-1], None, 1, changed, now["city"], now["stage"]])
+            before = now
+    columns = ["match_id", "version", "valid_from", "valid_to", "rows", "changed_columns", "city", "stage"]
+    got = match_details.match_version_history(spark.createDataFrame(rows, STAGING_DDL)).select(columns).orderBy("match_id", "version").collect()
+    assert [list(r) for r in got] == want
+
+
 def test_winners_are_read_from_notes(spark):
     teams = [(1, "Niger", None), (2, "Nigeria", None), (3, "Élan ", None)]
     cases = {

@@ -77,9 +77,9 @@ def has_open_paren(col) -> Column:
 
 
 def official_name(col) -> Column:
-    """Text before the first ``(``, trimmed; NULL when the cell has no ``(``."""
+    """Text before the first ``(``, trimmed; empty when the cell has no ``(``, NULL when it is NULL."""
     c = as_column(col)
-    return F.when(F.instr(c, "(") > 0, trim_spaces(F.substring_index(c, "(", 1)))
+    return F.when(F.instr(c, "(") > 0, trim_spaces(F.substring_index(c, "(", 1))).when(c.isNotNull(), F.lit(""))
 
 
 def official_country(col) -> Column:

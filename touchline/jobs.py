@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.relational import union_all
-from touchline.plans import analyses, learning, linking, match_details, rankings, registers, reports, staging_reports
+from touchline.plans import analyses, learning, linking, match_details, rankings, ratings, registers, reports, staging_reports
 from touchline.plans.incremental import append_delivery, copy_model, staging_after
 from touchline.sources import deliveries
 from touchline.plans.model import (
@@ -501,6 +501,11 @@ def team_strength_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.team_strength_by_edition(model_from_tables(spark, tables_dir))
 
 
+def team_attack_defence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's attack and defence, fitted to the goals of all matches at once."""
+    return ratings.team_attack_defence(model_from_tables(spark, tables_dir))
+
+
 def longest_unbeaten_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's longest run of matches without a defeat."""
     return rankings.longest_unbeaten_runs(model_from_tables(spark, tables_dir))

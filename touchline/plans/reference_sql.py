@@ -47,7 +47,7 @@ def _round_half_up(num: str, den: str, places: int, scale: int = 1) -> str:
 
 
 def _official(x: str) -> str:
-    return f"(CASE WHEN instr({x}, '(') > 0 THEN trim(substr({x}, 1, instr({x}, '(') - 1), ' ') END)"
+    return f"(CASE WHEN instr({x}, '(') > 0 THEN trim(substr({x}, 1, instr({x}, '(') - 1), ' ') WHEN {x} IS NOT NULL THEN '' END)"
 
 
 MODEL_CTES = f"""

@@ -12,6 +12,7 @@ from touchline.sources.tables import new_run_folder, write_table
 
 TOLERANCE = 1e-10
 MOST_ROUNDS = 500
+LEAP_EVERY = 4  # rounds
 
 
 def team_attack_defence(m: Model) -> DataFrame:
@@ -47,7 +48,7 @@ def team_attack_defence(m: Model) -> DataFrame:
     )
     # Both unknowns enter the other side's expected goals as a factor exp(x): x is a for attack, -d for defence.
     start = links.groupBy("team_id").agg((F.sum("at_home") + F.sum("away")).alias("matches"), F.sum("scored").alias("scored"), F.sum("conceded").alias("conceded"))
-    teams = write_table(start.withColumns({"attack": F.lit(0.0), "weakness": F.lit(0.0)}), f"{folder}/start")
+    teams = write_table(start.withColumns({"attack": F.lit(0.0), "weakness": F.lit(0.0), "earlier": F.lit(0.0)}), f"{folder}/start")
     home_goals, away_goals = games.agg(F.sum("home_goals"), F.sum("away_goals")).first()
     home_games = links.agg(F.sum("at_home")).first()[0] or 1
     home_rate, away_rate = (home_goals or 0) / home_games, (away_goals or 0) / home_games
@@ -76,7 +77,12 @@ def team_attack_defence(m: Model) -> DataFrame:
             break
         expected = [total * math.exp(-centre) for total in ((at_home, away) if attacking else (away, at_home))]
         home_rate, away_rate = home_goals / expected[0], away_goals / expected[1]
-        teams = stored.withColumn(own, F.col("solved") - centre).select(teams.columns)
+        now = F.col("solved") - centre
+        if attacking:
+            leap = _leap(F.col("earlier"), F.col("attack"), now) if step // 2 % LEAP_EVERY == LEAP_EVERY - 1 else F.lit(0.0)
+            teams = stored.withColumns({"earlier": F.col("attack"), "attack": now + leap}).select(teams.columns)
+        else:
+            teams = stored.withColumn("weakness", now).select(teams.columns)
         change = max(abs(low - centre), abs(high - centre))
         if step and change < TOLERANCE and previous_change < TOLERANCE:
             break
@@ -86,6 +92,13 @@ def team_attack_defence(m: Model) -> DataFrame:
     return teams.join(m.teams, "team_id").select("team", "matches", F.exp("attack").alias("attack"), F.exp(-F.col("weakness")).alias("defence"))
 
 
+def _leap(earlier: Column, before: Column, now: Column) -> Column:
+    """How far steps that shrink like the last two would still lead; 0 where they don't shrink."""
+    ratio = F.try_divide(now - before, before - earlier)
+    steady = (F.abs(before - earlier) > 1e-13) & (ratio > 0) & (ratio < 0.9999)
+    return F.when(steady, (now - before) * ratio / (1 - ratio)).otherwise(F.lit(0.0))
+
+
 def _balance(exposure: Column, goals: Column) -> Column:
     """The x with ``exposure * exp(x) + x = goals``, 0 where the exposure is 0.
 

@@ -11,6 +11,7 @@ tokens exactly. The result equals encoding every text whole.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,19 +27,27 @@ CACHED_BYTES = 16_000_000  # of chunk text that a task keeps for reuse at most
 # The split pattern of byte-level BPE vocabularies.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Runs of white space that the pattern can't be trusted with: it gives up on a million characters.
+LONG_BLANK = 10_000
+_LONG_BLANKS = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_BLANK},}}")
+
 
 class Vocabulary:
-    """A byte-level BPE tokenizer file, ready for encoding and decoding."""
+    """A byte-level BPE tokenizer file, ready for encoding and decoding.
+
+    With ``special_tokens``, their strings in a text become those tokens; else they are ordinary text.
+    """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_tokens: bool = True):
         import tiktoken
 
+        self._definition, self._blank_encoder = definition, None
         loaded = json.loads(definition)
         shown = _shown_bytes()
         added = {t["content"]: t["id"] for t in loaded["added_tokens"]}
         ranks = {bytes(shown[c] for c in t): i for t, i in loaded["model"]["vocab"].items() if t not in added}
         self.encoding = tiktoken.Encoding("bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-        self.special = set(added)
+        self.special = set(added) if special_tokens else set()
         self.bytes = [b""] * (max([*ranks.values(), *added.values()]) + 1)
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in added.items())]:
             self.bytes[i] = token
@@ -46,7 +55,26 @@ class Vocabulary:
         self.partial = np.array([_is_partial(t) for t in self.bytes])
 
     def encode(self, text: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special=self.special)
+        whole = text.decode("utf-8", "replace")
+        pieces, start = [], 0
+        for blank in _LONG_BLANKS.finditer(whole) if len(whole) >= LONG_BLANK else ():
+            # All of a run but its last character is one piece; that one may belong to the word after it.
+            before_word = blank.end() < len(whole) and not any(whole.startswith(token, blank.end()) for token in self.special)
+            end = blank.end() - before_word
+            pieces += [self._encode(whole[start : blank.start()]), self._encode_blank(whole[blank.start() : end])]
+            start = end
+        last = self._encode(whole[start:])
+        return np.concatenate([*pieces, last]) if pieces else last
+
+    def _encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special=self.special, disallowed_special=())
+
+    def _encode_blank(self, blank: str) -> np.ndarray:
+        from tokenizers import Tokenizer
+
+        if self._blank_encoder is None:
+            self._blank_encoder = Tokenizer.from_str(self._definition)
+        return np.array(self._blank_encoder.encode(blank, add_special_tokens=False).ids, dtype=np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -69,25 +97,26 @@ def _shown_bytes() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(definition: str) -> Vocabulary:
-    return Vocabulary(definition)
+def _vocabulary(definition: str, special_tokens: bool) -> Vocabulary:
+    return Vocabulary(definition, special_tokens)
 
 
 class SharedVocabulary:
     """A tokenizer file that the driver has read, for use in tasks."""
 
-    def __init__(self, definition):
+    def __init__(self, definition, special_tokens: bool):
         self._definition = definition
+        self._special_tokens = special_tokens
 
     def vocabulary(self) -> Vocabulary:
         """The vocabulary, built once in each Python worker."""
-        return _vocabulary(self._definition.value)
+        return _vocabulary(self._definition.value, self._special_tokens)
 
 
-def load_vocabulary(spark: SparkSession, tokenizer_file: str) -> SharedVocabulary:
+def load_vocabulary(spark: SparkSession, tokenizer_file: str, special_tokens: bool = True) -> SharedVocabulary:
     """Read a byte-level BPE tokenizer in JSON and send it to the tasks."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        return SharedVocabulary(spark.sparkContext.broadcast(file.read()))
+        return SharedVocabulary(spark.sparkContext.broadcast(file.read()), special_tokens)
 
 
 class ChunkEncoder:

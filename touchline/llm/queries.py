@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, fertility, html_text, jaccard_join, language_id, quality_classifier
-from touchline.llm import repeated_passages, sharding, url_filter
+from touchline.llm import bpe, decontamination, exact_search, fertility, html_text, jaccard_join, language_id, quality_classifier
+from touchline.llm import repeated_passages, sharding, tokenizer_alignment, url_filter
 
 URL_RULES = (
     url_filter.UrlRule("org", "/", "allow"),
@@ -110,3 +110,21 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by URL_RULES or by what is mined from their verdicts."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors most like each fiftieth one, by the inner product of their components in steps of 1/256."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = vectors.filter(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x * 256.0)).alias("vector"))
+    return exact_search.top_matches(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer align in each document."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    piece_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokenizer_alignment.link_statistics(documents, _tokenizer_file(), piece_file).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+

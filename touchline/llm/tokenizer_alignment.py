@@ -24,7 +24,7 @@ from touchline.llm.bpe import ChunkEncoder, load_vocabulary
 from touchline.llm.text_batches import schema_with, text_slices
 from touchline.sources.tables import new_run_folder, write_table
 
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 3_000_000
 NEW_COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 _LINK_COLUMNS = "links binary, slice string, pairs array<long>, pair_links array<long>"
 
@@ -49,22 +49,36 @@ def _piece_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def common_ends(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int]]:
-    """For each place where tokens of both lists end, how many tokens of each list lie before it."""
-    a_at = dict(zip(a_ends, range(1, len(a_ends) + 1)))
-    b_at = dict(zip(b_ends, range(1, len(b_ends) + 1)))
-    common = sorted(a_at.keys() & b_at.keys())
-    return [a_at[end] for end in common], [b_at[end] for end in common]
+def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place where tokens of both lists end, how many tokens of each list lie before it.
 
+    A list's dictionary from end to token is an array with a field for every byte, so
+    that a look-up needs no hashing.
+    """
+    a_at, b_at = [np.zeros(max(a_ends[-1], b_ends[-1]) + 1, np.int32) for _ in range(2)]
+    a_at[a_ends], b_at[b_ends] = np.arange(1, len(a_ends) + 1), np.arange(1, len(b_ends) + 1)
+    common = a_ends[b_at[a_ends] > 0]
+    return a_at[common], b_at[common]
+
+
+class GroupWriter:
+    """Writes groups of ids as ``a1,a2|b1;a3|b2,b3``."""
+
+    def __init__(self, ids: int):
+        self._ids = ids
+        self._shown = [f"{i}{sign}" for sign in ",|;" for i in range(ids)]
 
-def group_text(a_ids: list[int], b_ids: list[int], a_cuts: list[int], b_cuts: list[int]) -> str:
-    """The groups as ``a1,a2|b1;a3|b2,b3``."""
-    a_shown, b_shown = list(map(str, a_ids)), list(map(str, b_ids))
-    groups, a, b = [], 0, 0
-    for a_next, b_next in zip(a_cuts, b_cuts, strict=True):
-        groups.append(f"{','.join(a_shown[a:a_next])}|{','.join(b_shown[b:b_next])}")
-        a, b = a_next, b_next
-    return ";".join(groups)
+    def write(self, a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
+        """The groups that end after ``a_cuts`` tokens of one list and ``b_cuts`` of the other."""
+        a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+        # Every id has its sign after it: a comma, or what ends its side of the group.
+        a_shown, b_shown = a_ids.astype(np.int64), b_ids.astype(np.int64)
+        a_shown[a_cuts - 1] += self._ids
+        b_shown[b_cuts - 1] += 2 * self._ids
+        order = np.empty(len(a_shown) + len(b_shown), np.int64)
+        order[np.arange(len(a_shown)) + np.repeat(b_cuts - b_sizes, a_sizes)] = a_shown
+        order[np.arange(len(b_shown)) + np.repeat(a_cuts, b_sizes)] = b_shown
+        return "".join(map(self._shown.__getitem__, order.tolist()))[:-1]
 
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +87,8 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     Between two neighbouring ends of either list lies one token of each, and every
     two tokens that overlap do so in exactly one such stretch.
     """
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    ends = ends[np.diff(ends, prepend=0) > 0]
     return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
@@ -83,7 +98,7 @@ def align_documents(documents: DataFrame, byte_file: str, piece_file: str) -> Da
     ``byte_file`` is a byte-level BPE in JSON (A), ``piece_file`` a piece model with byte
     fallback (B). Both encode the text after one space, without special tokens, whose
     strings are ordinary text. Adds n_a, n_b, n_groups, n_links and groups (see
-    :func:`group_text`); columns with these names are replaced. A text that is NULL,
+    :class:`GroupWriter`); columns with these names are replaced. A text that is NULL,
     empty, or not given back byte for byte by the tokens of both has none: zeros and ''.
     """
     return _align(documents, byte_file, piece_file).filter("pairs IS NULL").drop("links", "slice", "pairs", "pair_links")
@@ -108,6 +123,7 @@ def _align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = ChunkEncoder(byte_vocabulary.vocabulary()), _piece_model(piece_definition.value)
+        writer = GroupWriter(max(len(encoder.vocabulary.bytes), len(pieces.bytes)))
         for batch in batches:
             for part in text_slices(batch, "_spaced", SLICE_BYTES):
                 own = batch.slice(part.first, part.last - part.first).select(own_columns)
@@ -123,10 +139,10 @@ def _align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                         continue
                     b_array = np.array(b_ids)
                     a_ends, b_ends = np.cumsum(encoder.vocabulary.sizes[a_ids]), np.cumsum(pieces.sizes[b_array])
-                    a_cuts, b_cuts = common_ends(a_ends.tolist(), b_ends.tolist())
+                    a_cuts, b_cuts = common_ends(a_ends, b_ends)
                     a, b = overlaps(a_ends, b_ends)
                     counts.append((len(a_ids), len(b_ids), len(a_cuts), len(a)))
-                    groups.append(group_text(a_ids.tolist(), b_ids, a_cuts, b_cuts))
+                    groups.append(writer.write(a_ids, b_array, a_cuts, b_cuts))
                     links.append(a_ids[a].astype(np.int64) << 32 | b_array[b])
                 pairs, place, found = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
                 places = np.split(place.astype("<u4"), np.cumsum([len(x) for x in links])[:-1])
@@ -155,11 +171,11 @@ def link_statistics(documents: DataFrame, byte_file: str, piece_file: str) -> Da
     A pair's count is the number of links between its two ids in all documents. count_sum
     adds the counts over a document's links; n_best is the number of its links whose count
     is the highest of their B id, ties included. groups_sha256 stands in place of groups
-    ('' without tokens). Columns with the new names are replaced. All other columns are
-    stored under the session's output folder for a while, so leave out what isn't needed.
+    ('' without tokens), and the text is left out. Columns with the new names are replaced.
+    All other columns are stored under the session's output folder for a while.
     """
     digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    aligned = _align(documents.drop("n_best", "count_sum", "groups_sha256"), byte_file, piece_file).withColumn("groups_sha256", digest).drop("groups")
+    aligned = _align(documents.drop("n_best", "count_sum", "groups_sha256"), byte_file, piece_file).withColumn("groups_sha256", digest).drop("groups", "text")
     stored = write_table(aligned, f"{new_run_folder(documents.sparkSession, 'token-links')}/aligned")
     listed = stored.filter("pairs IS NOT NULL").select("slice", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("pair_links").alias("links"))))
     listed = listed.toDF("slice", "pair", "links")

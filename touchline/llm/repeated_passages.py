@@ -127,20 +127,22 @@ def cut_repeats(documents: DataFrame, length: int = 400, whole_characters: bool
                 # A text's second copy in a task is told apart, but its further copies add nothing.
                 fresh = np.array([key not in seen and not seen.add(key) for key in keys.tolist()])
                 own = fresh[document]
-                document, first = document[own], first[own]
-                columns = [keys[document], first - part.bounds[document], count[own], anchor[own].view(np.int64), region[own].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["text_key", "first", "windows", "anchor", "region"])
-
-    places = write_table(long_texts.mapInArrow(find, "text_key long, first long, windows long, anchor long, region long"), f"{folder}/places")
-    place = F.struct("text_key", "first", "windows")
-    regions = places.groupBy("anchor", "region").agg(F.min(place).alias("place"), F.max(place).alias("other"))
-    regions = write_table(regions.select("anchor", "region", "place", (F.col("place") != F.col("other")).alias("repeated")), f"{folder}/regions")
+                yield _by_region(keys[document[own]], (first - part.bounds[document])[own], count[own], anchor[own].view(np.int64), region[own].view(np.int64))
+
+    places = write_table(
+        long_texts.mapInArrow(find, "anchor long, region long, windows long, texts array<struct<text_key:long,first:long>>"), f"{folder}/places"
+    )
+    regions = places.groupBy("anchor", "region").agg(
+        F.min(F.array_min("texts")).alias("place"), F.max(F.array_max("texts")).alias("other"), F.max("windows").alias("windows")
+    )
+    repeated = (F.col("place") != F.col("other")).alias("repeated")
+    regions = write_table(regions.select("anchor", "region", "place", "windows", repeated), f"{folder}/regions")
     compared = regions.groupBy("anchor").agg(F.min("region").alias("a"), F.max("region").alias("b")).filter("a < b").select("anchor")
 
     wanted = (
         regions.join(compared, "anchor")
         .groupBy(F.col("place.text_key").alias("text_key"))
-        .agg(F.collect_list(F.struct("anchor", "region", "repeated", "place.first", "place.windows")).alias("wanted"))
+        .agg(F.collect_list(F.struct("anchor", "region", "repeated", "place.first", "windows")).alias("wanted"))
     )
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,17 +153,16 @@ def cut_repeats(documents: DataFrame, length: int = 400, whole_characters: bool
                 columns = [[w["anchor"] for w in own], [w["region"] for w in own], [w["repeated"] for w in own], [text[w["first"] : w["first"] + w["windows"] + length - 1] for w in own]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.binary()), strict=True)], names=["anchor", "region", "repeated", "bytes"])
 
+    # The join has brought all copies of a text together, so keeping one costs no further shuffle.
+    sources = long_texts.join(wanted, "text_key").groupBy("text_key").agg(F.first("text").alias("text"), F.first("wanted").alias("wanted"))
     texts = write_table(
-        long_texts.join(wanted, "text_key").mapInArrow(take_out, "anchor long, region long, repeated boolean, bytes binary"), f"{folder}/texts"
+        sources.mapInArrow(take_out, "anchor long, region long, repeated boolean, bytes binary"), f"{folder}/texts"
     )
     tasks = texts.count() // REGIONS_PER_TASK + 1
     met = meet(texts, "anchor", F.col("region"), REGIONS_PER_TASK)
     task = F.when(F.col("high") == 0, F.pmod(F.xxhash64("anchor"), F.lit(tasks))).otherwise(F.col("anchor"))
 
     def compare(table: pa.Table) -> pa.Table:
-        # Copies of a text may each have brought the same region.
-        _, own = np.unique(np.stack([table.column(c).to_numpy() for c in ("anchor", "region")]), axis=1, return_index=True)
-        table = table.take(pa.array(own))
         text, first, last = repeated_windows(table.column("bytes").to_pylist(), length)
         # Regions that repeat as a whole are there for the others to be compared with.
         partly = ~table.column("repeated").to_numpy()[text]
@@ -176,15 +177,20 @@ def cut_repeats(documents: DataFrame, length: int = 400, whole_characters: bool
         .groupBy("anchor", "region")
         .agg(F.collect_set(span).alias("spans"))
     )
-    entire = F.struct(F.lit(0).cast("long").alias("start"), (F.col("place.windows") + length - 1).alias("end"))
+    entire = F.struct(F.lit(0).cast("long").alias("start"), (F.col("windows") + length - 1).alias("end"))
     entirely = regions.filter("repeated").select("anchor", "region", F.array(entire).alias("spans"))
+    copies = long_texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.max(F.octet_length("text").cast("long")).alias("size"))
+    copies = write_table(copies, f"{folder}/copies")
     moved = F.transform("spans", lambda s: F.struct((F.col("first") + s["start"]).alias("start"), (F.col("first") + s["end"]).alias("end")))
     spans = (
-        places.join(partly.unionByName(entirely), ["anchor", "region"])
+        places.select("anchor", "region", "texts")
+        .join(partly.unionByName(entirely), ["anchor", "region"])
+        .select("spans", F.inline("texts"))
+        # A text with copies goes whole, wherever else its parts stand.
+        .join(copies.filter("copies > 1"), "text_key", "left_anti")
         .groupBy("text_key")
         .agg(F.flatten(F.collect_list(moved)).alias("removed"))
     )
-    copies = long_texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.first(F.octet_length("text").cast("long")).alias("size"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
     cuts = copies.join(spans, "text_key", "left").select(
         F.col("text_key").alias("_text_key"), F.when(F.col("copies") > 1, whole).otherwise(F.col("removed")).alias("removed")
@@ -209,6 +215,17 @@ def cut_repeats(documents: DataFrame, length: int = 400, whole_characters: bool
     )
 
 
+def _by_region(text_key: np.ndarray, first: np.ndarray, windows: np.ndarray, anchor: np.ndarray, region: np.ndarray) -> pa.RecordBatch:
+    """One row for all places of a slice where the same region stands."""
+    order = np.lexsort((region, anchor))
+    anchor, region = anchor[order], region[order]
+    heads = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (region[1:] != region[:-1])][: len(order)])
+    places = pa.StructArray.from_arrays([pa.array(text_key[order]), pa.array(first[order])], names=["text_key", "first"])
+    texts = pa.ListArray.from_arrays(pa.array(np.append(heads, len(order)), pa.int32()), places)
+    columns = [*(pa.array(c[heads], pa.int64()) for c in (anchor, region, windows[order])), texts]
+    return pa.RecordBatch.from_arrays(columns, names=["anchor", "region", "windows", "texts"])
+
+
 def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
     """The range, grown until neither end lies inside a UTF-8 character."""
     while start > 0 and text[start] & 0xC0 == 0x80:

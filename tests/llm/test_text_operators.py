@@ -139,6 +139,28 @@ def test_similar_documents_equal_brute_force(documents, texts):
     assert found == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_tree_links_connect_what_plain_comparison_connects(percent):
+    chance = random.Random(percent)
+    for _ in range(400):
+        base = range(chance.choice([4, 12, 40]))
+        # Near copies with some n-grams lost and some new, the whole beginnings of others, and unrelated sets.
+        sets = {tuple(sorted({x for x in base if chance.random() < 0.93} | {chance.randint(0, 90) for _ in range(chance.randint(1, 3))})) for _ in range(chance.randint(1, 25))}
+        sets |= {s[: chance.randint(1, len(s))] for s in list(sets)[:4]} | {tuple(sorted(chance.sample(range(90), 9)))}
+        sets = chance.sample(sorted(sets), len(sets))
+
+        def joined(links):
+            groups = {i: {i} for i in range(len(sets))}
+            for a, b in links:
+                both = groups[a] | groups[b]
+                groups |= dict.fromkeys(both, both)
+            return {frozenset(g) for g in groups.values()}
+
+        near = {(i, j) for i, s in enumerate(sets) for j, o in enumerate(sets[:i]) if 100 * len({*s} & {*o}) >= percent * len({*s} | {*o})}
+        found = jaccard_join.tree_links([np.array(s, dtype=np.uint64) for s in sets], percent)
+        assert joined(found) == joined(near) and {(max(p), min(p)) for p in found} <= near and len(found) < len(sets)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     base, other, third = prose(50, 200), prose(51, 200), prose(52, 200)
     rows = [(7, base), (7, base), (7, other), (3, edited(other, 4)), (None, third), (None, edited(third, 9)), (9, edited(base, 8)),

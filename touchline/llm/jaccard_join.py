@@ -9,8 +9,8 @@ n-grams either has. The join never lists the pairs of a group of copies:
    n-grams in several other orders, and sets with one such hash in common form a
    block with the smallest set among them. A pair right at the threshold has
    none in common once in 100 million times, a closer pair more rarely still.
-3. A block's sets are stored in a tree that shares common beginnings. Each set
-   walks the tree, adding up the overlap on the way, and leaves a branch as soon
+3. A block's sets are stored in a tree that shares common beginnings. The sets
+   walk the tree, adding up the overlap on the way, and leave a branch as soon
    as the n-grams that are left can't reach the threshold, or all sets below are
    connected with it already.
 4. The links found connect the sets, and the smallest document id names each
@@ -23,7 +23,6 @@ memory stays bounded.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -84,53 +83,77 @@ def _name(ngrams: np.ndarray) -> int:
     return int(mix(mix(ngrams + np.uint64(1)).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(ngrams))).view(np.int64)[0])
 
 
+class _Holders:
+    """Which of a block's sets have an n-gram. Lists those that lack it where more than half have it."""
+
+    def __init__(self, ids: np.ndarray, owners: np.ndarray, distinct: int, sets: int) -> None:
+        self.sets = sets
+        self.common = 2 * np.bincount(ids, minlength=distinct) > sets
+        frequent = np.flatnonzero(self.common)
+        in_common = self.common[ids]
+        lacking = np.ones((len(frequent), sets), dtype=bool)
+        lacking[np.searchsorted(frequent, ids[in_common]), owners[in_common]] = False
+        rows, lackers = np.nonzero(lacking)
+        listed = np.concatenate([ids[~in_common], frequent[rows]])
+        order = np.argsort(listed, kind="stable")
+        self.listed = np.concatenate([owners[~in_common], lackers])[order]
+        self.firsts = np.searchsorted(listed[order], np.arange(distinct + 1))
+
+    def count(self, ids: np.ndarray) -> np.ndarray:
+        """For every set, how many of these n-grams it has."""
+        common, firsts = self.common[ids], self.firsts[ids]
+        lengths = self.firsts[ids + 1] - firsts
+        places = np.repeat(firsts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        steps = np.repeat(np.where(common, -1, 1), lengths)
+        return np.count_nonzero(common) + np.bincount(self.listed[places], weights=steps, minlength=self.sets).astype(np.int64)
+
+
 def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between the given sets that connect all that are linked, directly or through others."""
+    """Links between the given sets that connect all that are linked, directly or through others.
+
+    The sets walk the tree together: each node is visited once, with all sets that
+    can still reach the threshold below it.
+    """
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
     ranked = [sets[i] for i in order]
-    lengths = [len(s) for s in ranked]
-    nodes = _tree(ranked, lengths)
-    root = list(range(len(ranked)))
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
+    sizes = np.array([len(s) for s in ranked])
+    ends = np.cumsum(sizes)
+    nodes = _tree(ranked, sizes.tolist())
+    ngrams, ids = np.unique(np.concatenate(ranked), return_inverse=True)
+    owners = np.repeat(np.arange(len(ranked)), sizes)
+    holders = _Holders(ids, owners, len(ngrams), len(ranked))
+    places = owners * len(ngrams) + ids  # ascending, to find how much of a set is left
 
     links = []
-    united: dict[int, int] = {}  # nodes whose sets are known to be connected, with one of them
-
-    def walk(query: int, node: int, depth: int, overlap: int) -> bool:
-        """Compare with all sets below the node; true if all are connected with the query afterwards."""
+    component = np.arange(len(ranked))
+    waiting = [(len(nodes) - 1, 0, component.copy(), np.zeros(len(ranked), dtype=np.int64))]
+    while waiting:
+        node, depth, walkers, overlap = waiting.pop()
         low, high, stop, children, shortest, longest = nodes[node]
-        if node in united and top(united[node]) == top(query):
-            return True
-        own = ranked[query]
-        size = len(own)
-        if 100 * longest < percent * size or 100 * size < percent * shortest:
-            return False
-        if stop > depth:
-            edge = ranked[low][depth:stop]
-            at = np.searchsorted(own, edge)
-            overlap += int(np.count_nonzero(own[np.minimum(at, size - 1)] == edge))
-            left = size - int(at[-1])
-            if (100 + percent) * (overlap + min(left, longest - stop)) < percent * (size + shortest):
-                return False
+        size = sizes[walkers]
+        # Each pair is compared once, when the first of the two meets the other.
+        stay = (walkers < high) & (100 * longest >= percent * size) & (100 * size >= percent * shortest)
+        below = component[low : high + 1]
+        if (below == below[0]).all():
+            stay &= component[walkers] != below[0]
+        walkers, overlap, size = walkers[stay], overlap[stay], size[stay]
+        if not len(walkers):
+            continue
+        edge = ids[ends[low] - sizes[low] + depth : ends[low] - sizes[low] + stop]
+        if len(edge):
+            overlap = overlap + holders.count(edge)[walkers]
         if not children:
-            if low != query and (100 + percent) * overlap >= percent * (size + lengths[low]) and top(low) != top(query):
-                links.append((order[query], order[low]))
-                root[top(low)] = top(query)
-            return top(low) == top(query)
-        connected = [walk(query, child, stop, overlap) for child in children]
-        if all(connected):
-            united[node] = low
-            return True
-        return False
-
-    sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * len(nodes) + 1000))
-    for query in range(len(ranked)):
-        walk(query, len(nodes) - 1, 0, 0)
+            linked = walkers[(100 + percent) * overlap >= percent * (size + sizes[low])]
+            for group, first in zip(*np.unique(component[linked], return_index=True), strict=True):
+                if group != component[low]:
+                    links.append((order[linked[first]], order[low]))
+                    component[component == group] = component[low]
+            continue
+        if len(edge):
+            left = ends[walkers] - np.searchsorted(places, walkers * len(ngrams) + edge[-1], side="right")
+            able = (100 + percent) * (overlap + np.minimum(left, longest - stop)) >= percent * (size + shortest)
+            walkers, overlap = walkers[able], overlap[able]
+        waiting.extend((child, stop, walkers, overlap) for child in children)
     return links
 
 

@@ -16,9 +16,12 @@ tables are narrow. Copies of a text count as repeats but are worked on once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,17 +123,19 @@ def cut_repeats(documents: DataFrame, length: int = 400, whole_characters: bool
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for part in text_slices(batch):
-                document, first, count, anchor, region = anchored_regions(part.data, part.bounds, length)
+                document, first, windows, anchor, region = anchored_regions(part.data, part.bounds, length)
                 keys = batch.column("text_key").slice(part.first, part.last - part.first).to_numpy()
                 # A text's second copy in a task is told apart, but its further copies add nothing.
                 fresh = np.array([key not in seen and not seen.add(key) for key in keys.tolist()])
                 own = fresh[document]
-                yield _by_region(keys[document[own]], (first - part.bounds[document])[own], count[own], anchor[own].view(np.int64), region[own].view(np.int64))
+                places = _by_region(keys[document[own]], (first - part.bounds[document])[own], windows[own], anchor[own].view(np.int64), region[own].view(np.int64))
+                yield places.append_column("slice", pa.array(np.full(places.num_rows, next(numbers))))
 
     places = write_table(
-        long_texts.mapInArrow(find, "anchor long, region long, windows long, texts array<struct<text_key:long,first:long>>"), f"{folder}/places"
+        long_texts.mapInArrow(find, "anchor long, region long, windows long, texts array<struct<text_key:long,first:long>>, slice long"), f"{folder}/places"
     )
     regions = places.groupBy("anchor", "region").agg(
         F.min(F.array_min("texts")).alias("place"), F.max(F.array_max("texts")).alias("other"), F.max("windows").alias("windows")
@@ -181,15 +186,14 @@ def cut_repeats(documents: DataFrame, length: int = 400, whole_characters: bool
     entirely = regions.filter("repeated").select("anchor", "region", F.array(entire).alias("spans"))
     copies = long_texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.max(F.octet_length("text").cast("long")).alias("size"))
     copies = write_table(copies, f"{folder}/copies")
-    moved = F.transform("spans", lambda s: F.struct((F.col("first") + s["start"]).alias("start"), (F.col("first") + s["end"]).alias("end")))
     spans = (
-        places.select("anchor", "region", "texts")
+        places.select("anchor", "region", "texts", "slice")
         .join(partly.unionByName(entirely), ["anchor", "region"])
-        .select("spans", F.inline("texts"))
-        # A text with copies goes whole, wherever else its parts stand.
+        # A slice has all of a text, so its regions need not be dealt to their texts one by one.
+        .groupBy("slice")
+        .applyInArrow(_by_text, "text_key long, removed array<struct<start:long,end:long>>")
+        # A text with copies goes whole, wherever else its parts stand. Any other is in one slice.
         .join(copies.filter("copies > 1"), "text_key", "left_anti")
-        .groupBy("text_key")
-        .agg(F.flatten(F.collect_list(moved)).alias("removed"))
     )
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
     cuts = copies.join(spans, "text_key", "left").select(
@@ -226,6 +230,30 @@ def _by_region(text_key: np.ndarray, first: np.ndarray, windows: np.ndarray, anc
     return pa.RecordBatch.from_arrays(columns, names=["anchor", "region", "windows", "texts"])
 
 
+def _by_text(table: pa.Table) -> pa.Table:
+    """For the repeated regions of a slice, one row for each text with the ranges to remove, merged and in order."""
+    places, spans = (table.column(c).combine_chunks() for c in ("texts", "spans"))
+    region = pc.list_parent_indices(places).to_numpy()
+    text_key, first = (pc.struct_field(pc.list_flatten(places), c).to_numpy() for c in ("text_key", "first"))
+    start, end = (pc.struct_field(pc.list_flatten(spans), c).to_numpy() for c in ("start", "end"))
+    # Every place of a region meets every span of that region.
+    sizes = pc.list_value_length(spans).to_numpy().astype(np.int64)
+    each = sizes[region]
+    place = np.repeat(np.arange(len(region)), each)
+    span = np.repeat((np.cumsum(sizes) - sizes)[region] - np.cumsum(each) + each, each) + np.arange(each.sum())
+    keys, text = np.unique(text_key[place], return_inverse=True)
+    # Texts are laid out one after another, far enough apart that their ranges never touch.
+    start, end = ((text << 32) + first[place] + x[span] for x in (start, end))
+    order = np.argsort(start, kind="stable")
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    heads = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]][: len(order)])
+    owner = text[order][heads]
+    low, high = start[heads] - (owner << 32), reach[np.append(heads[1:], len(order))[: len(heads)] - 1] - (owner << 32)
+    ranges = pa.StructArray.from_arrays([pa.array(low), pa.array(high)], names=["start", "end"])
+    bounds = np.searchsorted(owner, np.arange(len(keys) + 1))
+    return pa.table({"text_key": pa.array(keys), "removed": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ranges)})
+
+
 def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
     """The range, grown until neither end lies inside a UTF-8 character."""
     while start > 0 and text[start] & 0xC0 == 0x80:

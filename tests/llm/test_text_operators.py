@@ -272,6 +272,15 @@ def test_url_verdicts(spark):
     assert found["no url"] == found[None] == ("", "", None, "allow")
 
 
+def test_a_long_path_adds_no_combinations(spark):
+    rules = [url_filter.UrlRule("org", "/", "allow"), url_filter.UrlRule("com", "/", "block")]
+    long = "/".join("".join(chr(97 + int(d)) for d in f"{i:02}") + "x" for i in range(40))
+    urls = [f"http://site.org/good/{i}" for i in range(20)] + [f"http://shop.com/{long}", "http://new.net/bcx/1", "http://new.net/z/bjx/dax", "http://new.net/good"]
+    frame = spark.createDataFrame([(i, u, ["clash"]) for i, u in enumerate(urls)], "page_id long, url string, item array<string>")
+    found = {r.url: r.verdict for r in url_filter.judge_urls(frame, rules, default="neither").collect()}
+    assert [found[u] for u in urls[20:]] == ["block", "block", "block", "allow"]
+
+
 def test_empty_tables(spark, nothing):
     tree = sharding.even_tree(1, 1, 2)
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -2,7 +2,8 @@
 
 URLs that a hand-written rule decides are the labelled examples. FP-growth finds
 which combinations of URL tokens (host labels and path segments) go with one
-verdict; combinations with enough support and confidence become rules, matched
+verdict; tokens that always occur together count as one, so that a long path
+doesn't double the combinations with every segment. Combinations with enough support and confidence become rules, matched
 through an index from token to rule. Different token sets are few next to pages,
 so all mining and matching is done once for each token set.
 """
@@ -79,19 +80,32 @@ def judge_urls(
     parsed = parsed.withColumns({"rule": text, "_ruled": verdict, "_tokens": url_tokens(F.col("host"), F.col("path"))})
 
     examples = parsed.filter("_ruled IS NOT NULL").select("_tokens", "_ruled").distinct()
-    items = examples.select(F.concat("_tokens", F.array(F.concat(F.lit("verdict "), F.col("_ruled")))).alias("items"))
+    tokens = examples.select("_tokens", "_ruled", F.explode("_tokens").alias("token"))
+    # Tokens that stand in exactly the same examples are one item: rules on any choice of them would all say the same.
+    example = F.xxhash64("_tokens", "_ruled")
+    item = F.concat_ws(" ", F.count(F.lit(1)), F.bit_xor(example), F.bit_xor(F.xxhash64(example)))
+    folded = tokens.groupBy("token").agg(item.alias("item"))
+    items = (
+        tokens.join(folded, "token")
+        .groupBy("_tokens", "_ruled")
+        .agg(F.collect_set("item").alias("found"))
+        .select(F.concat("found", F.array(F.concat(F.lit("verdict "), F.col("_ruled")))).alias("items"))
+    )
     mined = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items).associationRules
     verdict_rules = mined.filter(F.col("consequent")[0].startswith("verdict ") & ~F.exists("antecedent", lambda x: x.startswith("verdict "))).select(
         F.xxhash64(F.array_sort("antecedent")).alias("mined"),
         "antecedent",
         F.struct("confidence", "support", F.substring(F.col("consequent")[0], 9, 1000).alias("verdict")).alias("ruling"),
     )
-    index = verdict_rules.select("mined", "ruling", F.size("antecedent").alias("needed"), F.explode("antecedent").alias("token"))
+    index = verdict_rules.select("mined", "ruling", F.size("antecedent").alias("needed"), F.explode("antecedent").alias("item"))
 
     open_sets = parsed.filter("_ruled IS NULL").select("_tokens").distinct()
     rulings = (
         open_sets.select("_tokens", F.explode("_tokens").alias("token"))
-        .join(index, "token")
+        .join(folded, "token")
+        .select("_tokens", "item")
+        .distinct()
+        .join(index, "item")
         .groupBy("_tokens", "mined", "ruling", "needed")
         .agg(F.count(F.lit(1)).alias("found"))
         .filter("found = needed")

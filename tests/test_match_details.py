@@ -97,6 +97,28 @@ def test_winners_are_read_from_notes(spark):
     assert {r[0]: r[1:] for r in got} == {i: case[-1] for i, case in cases.items()}
 
 
+def test_final_places_follow_stage_then_record(spark):
+    stages = ["Final", "Play-off for third place", "Semi-finals", "Quarter-finals", "Round of 16", "Group A", "final"]
+    stage_at = [f.name for f in _model(spark).matches.schema].index("stage_id")
+    games = [
+        ("Group A", 5, 6, (1, 1), None), ("Group A", 7, 8, (0, 2), None), ("final", 7, 9, (3, 1), None), ("Round of 16", 5, 1, (0, 1), None),
+        ("Quarter-finals", 6, 2, (0, 3), None), ("Semi-finals", 1, 3, (2, 0), None), ("Semi-finals", 2, 4, (2, 0), None),
+        ("Play-off for third place", 3, 4, (1, 2), None), ("Final", 1, 2, (1, 1), "T2 win on penalties (4 - 3) "), ("Group A", 10, 11, (0, 0), None),
+    ]
+    matches = []
+    for number, (stage, home, away, goals, note) in enumerate(games, start=1):
+        match = list(_match(number, home, away, goals, note=note))
+        match[stage_at] = stages.index(stage) + 1
+        matches.append(tuple(match))
+    model = _model(spark, matches=matches, stages=list(enumerate(stages, start=1)), editions=[(1, 1998)], teams=[(i, f"T{i}", f"T{i}") for i in range(1, 12)])
+    found = {r.team: (r.finish, r.place, r.points, r.goal_difference, r.goals_for) for r in reports.edition_final_ranking(model).collect()}
+    assert found == {
+        "T2": ("champion", 1, 7, 5, 6), "T1": ("runner-up", 2, 7, 3, 4), "T4": ("third", 3, 3, -1, 2), "T3": ("fourth", 4, 0, -3, 1),
+        "T6": ("quarter-finals", 5, 1, -3, 1), "T5": ("round of 16", 6, 1, -1, 1), "T8": ("group stage", 7, 3, 2, 2), "T7": ("group stage", 8, 3, 0, 3),
+        "T10": ("group stage", 9, 1, 0, 0), "T11": ("group stage", 9, 1, 0, 0), "T9": ("group stage", 11, 0, -2, 1),
+    }
+
+
 def test_rest_counts_from_the_previous_kickoff_of_the_edition(spark):
     model = _model(
         spark,

@@ -322,6 +322,11 @@ def team_edition_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.team_edition_standings(model_from_tables(spark, tables_dir))
 
 
+def edition_final_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's final place in every edition, from champion to the last of the group stage."""
+    return reports.edition_final_ranking(model_from_tables(spark, tables_dir))
+
+
 def team_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time record of every team."""
     return reports.team_career_summary(model_from_tables(spark, tables_dir))

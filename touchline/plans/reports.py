@@ -7,12 +7,15 @@ combines map-side, instead of one ``count(DISTINCT ...)`` per hot group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import exact, half_up_ratio
 from touchline.operators.checks import check_unique, count_orphans
 from touchline.operators.relational import union_all
+from touchline.plans.match_details import match_decisions
 from touchline.plans.schema import (
     FINAL_STAGE,
     FOREIGN_KEYS,
@@ -24,6 +27,11 @@ from touchline.plans.schema import (
 )
 from touchline.plans.sides import match_context, sides
 
+THIRD_PLACE_STAGES = ["Match for third place", "Play-off for third place"]
+
+# How far a team can come in an edition, best first.
+FINISHES = ["champion", "runner-up", "third", "fourth", "semi-finals", "quarter-finals", "round of 16", "group stage"]
+
 ROLE_COLUMNS = [
     ("referee", "referee_id"),
     ("assistant_1", "assistant1_id"),
@@ -217,6 +225,45 @@ def team_edition_standings(m: Model) -> DataFrame:
     )
 
 
+def edition_final_ranking(m: Model) -> DataFrame:
+    """Each team's final place in each edition: by how far it came, then points, goal difference and goals.
+
+    Shoot-outs count for who won a final. Equal teams share a place and the next
+    ones are skipped.
+    """
+    deciding = m.stages.filter(F.col("stage").isin(FINAL_STAGE, *THIRD_PLACE_STAGES))
+    decided = match_decisions(replace(m, matches=m.matches.join(deciding, "stage_id", "left_semi")))
+    winners = decided.join(m.teams, F.col("winner") == F.col("team")).select("match_id", "team_id", F.lit(True).alias("is_winner"))
+    stage, is_winner = F.col("stage"), F.col("is_winner").isNotNull()
+    reached = (
+        F.when(stage == FINAL_STAGE, F.when(is_winner, 0).otherwise(1))
+        .when(stage.isin(*THIRD_PLACE_STAGES), F.when(is_winner, 2).otherwise(3))
+        .when(stage == "Semi-finals", 4)
+        .when(stage == "Quarter-finals", 5)
+        .when(stage == "Round of 16", 6)
+        .otherwise(7)
+    )
+    per = sides(m).join(winners, ["match_id", "team_id"], "left").groupBy("team_id", "year").agg(*_record(), F.min(reached).alias("reached"))
+    merits = ["reached", "points", "goal_difference", "goals_for"]
+    teams = per.select(
+        "team_id",
+        "year",
+        "reached",
+        (F.col("won") * 3 + F.col("drawn")).alias("points"),
+        (F.col("goals_for") - F.col("goals_against")).alias("goal_difference"),
+        "goals_for",
+    )
+    # Equal teams are counted first, so an edition's task orders different records and not all teams.
+    better = Window.partitionBy("year").orderBy("reached", *[F.desc(c) for c in merits[1:]]).rowsBetween(Window.unboundedPreceding, -1)
+    places = teams.groupBy("year", *merits).agg(F.count(F.lit(1)).alias("equal")).select(
+        "year", *merits, (F.coalesce(F.sum("equal").over(better), F.lit(0)) + 1).alias("place")
+    )
+    finish = F.element_at(F.array(*[F.lit(f) for f in FINISHES]), F.col("reached") + 1)
+    return teams.join(places, ["year", *merits]).join(_names(m), "team_id").select(
+        "year", "team", finish.alias("finish"), "place", "points", "goal_difference", "goals_for"
+    )
+
+
 def team_career_summary(m: Model) -> DataFrame:
     """All-time record of every team that played: editions, years, results, goals and finals."""
     per_year = sides(m).groupBy("team_id", "year").agg(

@@ -53,6 +53,21 @@ def test_a_batch_stored_twice_counts_once(spark, scratch):
     assert sorted(r.id for r in streams.stored_batches(spark, path, "id bigint").collect()) == [0, 0, 1, 1, 2]
 
 
+def test_rows_of_a_large_batch_stay_in_many_tasks(spark, scratch):
+    path = f"{scratch}/large-batch"
+    streams.store_batch(spark.range(0, 4000, numPartitions=4), 0, path)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "4k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = streams.stored_batches(spark, path, "id bigint").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) > 1 and sum(r["count"] for r in rows) == 4000
+
+
 def test_hours_do_not_depend_on_the_session_time_zone(spark, tables_small):
     def counts():
         return [(r.s, r.rows) for r in jobs.stream_hourly_arrivals(spark, tables_small).selectExpr("unix_seconds(window_start) s", "rows").orderBy("s").collect()]

@@ -76,8 +76,9 @@ def test_versions_of_one_match_spread_over_many_ranges(spark):
             want.append([int(match_id), want[-1][1] + 1 if before else 1, row[-1], None, 1, changed, now["city"], now["stage"]])
             before = now
     columns = ["match_id", "version", "valid_from", "valid_to", "rows", "changed_columns", "city", "stage"]
-    got = match_details.match_version_history(spark.createDataFrame(rows, STAGING_DDL)).select(columns).orderBy("match_id", "version").collect()
-    assert [list(r) for r in got] == want
+    for many in (100_000, 500, 1):
+        got = match_details.match_version_history(spark.createDataFrame(rows, STAGING_DDL), many).select(columns).orderBy("match_id", "version").collect()
+        assert [list(r) for r in got] == want
 
 
 def test_winners_are_read_from_notes(spark):

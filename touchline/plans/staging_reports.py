@@ -65,24 +65,20 @@ def check_required_columns(raw: DataFrame) -> DataFrame:
 def duplicate_match_report(raw: DataFrame) -> DataFrame:
     """Match ids on two or more staging rows: rows, distinct trimmed versions, first source_order.
 
-    Repeated ids are found on narrow columns; only their rows are compared.
+    A version is known by a hash of its trimmed cells, so rows are counted without
+    moving their text. Each cell enters with its length, and NULL without one.
     """
-    with_id = raw.filter(not_blank("match_id")).withColumn("id", int_prefix("match_id"))
-    repeated = (
-        with_id.groupBy("id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("source_order").alias("first_source_order"))
-        .filter(F.col("rows") >= 2)
-    )
-    versions = (
-        with_id.join(repeated.select(F.col("id").alias("repeated_id")), F.col("id").eqNullSafe(F.col("repeated_id")), "left_semi")
-        .select("id", *[trim_spaces(c).alias(c) for c in RAW_TEXT_COLUMNS])
-        .distinct()
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .withColumnRenamed("id", "version_id")
+    cells = [trim_spaces(c) for c in RAW_TEXT_COLUMNS]
+    version = F.concat(*[F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in cells])
+    per_version = (
+        raw.filter(not_blank("match_id"))
+        .groupBy(int_prefix("match_id").alias("match_id"), F.unhex(F.sha2(version, 256)).alias("version"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("source_order").alias("first_source_order"))
     )
-    return repeated.join(versions, F.col("id").eqNullSafe(F.col("version_id"))).select(
-        F.col("id").alias("match_id"), "rows", "versions", "first_source_order"
+    return (
+        per_version.groupBy("match_id")
+        .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"), F.min("first_source_order").alias("first_source_order"))
+        .filter(F.col("rows") >= 2)
     )
 
 

@@ -108,7 +108,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def real(name: str) -> Column:
         return F.when(F.col("starts_inside"), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
 
-    followed = stored.join(pieces, ["file", "piece"]).select(
+    # One row for each piece: these go to the lines, which stay where they are.
+    followed = stored.join(F.broadcast(pieces), ["file", "piece"]).select(
         "file", "piece", "place", "line", real("inside").alias("inside"), real("ends_inside").alias("ends_inside"), (F.col("before") + real("record")).alias("number")
     )
     alone = ~F.col("inside") & ~F.col("ends_inside") & ~F.col("line").isin("", "\r")

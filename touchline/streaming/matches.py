@@ -57,10 +57,14 @@ def store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 
 
 def stored_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The rows of all stored micro-batches, each from the latest attempt at it."""
+    """The rows of all stored micro-batches, each from the latest attempt at it.
+
+    The attempts are one row for each batch and go to the rows. Dealing the rows out by
+    batch instead would bring a whole batch into one task.
+    """
     rows = spark.read.schema(f"{ddl}, batch_id bigint, attempt string").parquet(path)
     latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(latest, ["batch_id", "attempt"]).drop("batch_id", "attempt")
+    return rows.join(F.broadcast(latest), ["batch_id", "attempt"]).drop("batch_id", "attempt")
 
 
 def validate(rows: DataFrame) -> DataFrame:
@@ -130,12 +134,10 @@ def run_match_intake(
     )
     query.awaitTermination()
     kept = earliest(stored_batches(spark, first_path, CHECKED_DDL))
-    chosen = kept.select("match_id", F.col("source_order").alias("kept_order"))
-    others = stored_batches(spark, rows_path, CHECKED_DDL).join(chosen, "match_id", "left")
-    quarantined = others.filter(F.col("reason").isNotNull() | (F.col("source_order") != F.col("kept_order"))).select(
-        "source_order", "received_at", F.coalesce("reason", F.lit("repeat")).alias("reason")
-    )
-    return kept.select(*MATCH_COLUMNS), quarantined
+    checked, columns = stored_batches(spark, rows_path, CHECKED_DDL), ["source_order", "received_at"]
+    unusable = checked.filter(F.col("reason").isNotNull()).select(*columns, "reason")
+    repeated = checked.filter(F.col("reason").isNull()).join(kept, ["match_id", "source_order"], "left_anti")
+    return kept.select(*MATCH_COLUMNS), unusable.unionByName(repeated.select(*columns, F.lit("repeat").alias("reason")))
 
 
 def team_entries(matches: DataFrame) -> DataFrame:

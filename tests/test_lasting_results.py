@@ -68,6 +68,14 @@ def test_rows_of_a_large_batch_stay_in_many_tasks(spark, scratch):
     assert len(rows) > 1 and sum(r["count"] for r in rows) == 4000
 
 
+def test_first_arrivals_are_found_in_stored_rows(spark, tables_small, scratch, monkeypatch):
+    """Rows of a large batch come in even parts once stored, however its files are cut."""
+    read, earliest = [], streams.earliest
+    monkeypatch.setattr(streams, "earliest", lambda usable: read.append(usable.inputFiles()) or earliest(usable))
+    streams.run_match_intake(spark, f"{tables_small}/match_rows.parquet", f"{scratch}/{uuid.uuid4().hex}")
+    assert read[0] and all("/checked_rows/" in file for file in read[0])
+
+
 def test_hours_do_not_depend_on_the_session_time_zone(spark, tables_small):
     def counts():
         return [(r.s, r.rows) for r in jobs.stream_hourly_arrivals(spark, tables_small).selectExpr("unix_seconds(window_start) s", "rows").orderBy("s").collect()]

@@ -48,12 +48,13 @@ def staging_stream(spark: SparkSession, table: str, files_per_trigger: int = 100
     return spark.readStream.schema(STAGING_DDL).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
 
 
-def store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Append a micro-batch's rows under its number and a name for this attempt at it."""
-    attempt = f"{datetime.now(timezone.utc).isoformat()}-{uuid.uuid4().hex}"
-    batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)}).write.mode(
-        "append"
-    ).parquet(path)
+def store_batch(batch: DataFrame, batch_id: int, path: str) -> str:
+    """Store a micro-batch's rows with its number and a name for this attempt at it; returns their own folder."""
+    name = uuid.uuid4().hex
+    attempt = f"{datetime.now(timezone.utc).isoformat()}-{name}"
+    folder = f"{path}/{name}"
+    batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)}).write.parquet(folder)
+    return folder
 
 
 def stored_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -62,7 +63,7 @@ def stored_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     The attempts are one row for each batch and go to the rows. Dealing the rows out by
     batch instead would bring a whole batch into one task.
     """
-    rows = spark.read.schema(f"{ddl}, batch_id bigint, attempt string").parquet(path)
+    rows = spark.read.schema(f"{ddl}, batch_id bigint, attempt string").option("recursiveFileLookup", True).parquet(path)
     latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return rows.join(F.broadcast(latest), ["batch_id", "attempt"]).drop("batch_id", "attempt")
 
@@ -118,12 +119,10 @@ def run_match_intake(
     rows_path, first_path = f"{folder}/checked_rows", f"{folder}/first_arrivals"
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        checked = validate(batch).persist()
-        try:
-            store_batch(checked, batch_id, rows_path)
-            store_batch(earliest(checked.filter("reason IS NULL")), batch_id, first_path)
-        finally:
-            checked.unpersist()
+        # Read back rather than cached: a cached part is as large as the part of the input it
+        # came from, while stored rows are cut into even parts again.
+        checked = spark.read.schema(CHECKED_DDL).parquet(store_batch(validate(batch), batch_id, rows_path))
+        store_batch(earliest(checked.filter("reason IS NULL")), batch_id, first_path)
 
     query = (
         staging_stream(spark, table, files_per_trigger)

@@ -8,6 +8,9 @@ import io
 import pytest
 
 from touchline import jobs
+from touchline.plans import model
+from touchline.plans.schema import RAW_TEXT_COLUMNS, STAGING_DDL
+from touchline.sources.staging import read_match_rows
 
 FORBIDDEN = ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
 
@@ -61,3 +64,21 @@ def test_staging_scan_reads_only_the_needed_columns(spark, tables_small):
 def test_stored_model_scans_are_pruned(spark, tables_small):
     text = plan_text(jobs.highest_scoring_editions(spark, tables_small))
     assert "ReadSchema: struct<edition_id:bigint,home_goals:bigint,away_goals:bigint>" in text
+
+
+def test_staging_rows_are_checked_where_they_lie(spark, tables_small):
+    assert "Exchange" not in plan_text(model.check_rows(read_match_rows(spark, tables_small)))
+
+
+def test_venues_of_one_name_are_told_apart_by_city(spark):
+    """Three matches made up for this test."""
+    rows = []
+    for order, city in enumerate(["X", " Y ", "X"], start=1):
+        cells = dict.fromkeys(RAW_TEXT_COLUMNS) | {
+            "match_id": str(order), "year": "1998", "stage": "Final", "stadium": "Park", "city": city,
+            "home_team_name": "A", "away_team_name": "B", "home_team_goals": "1", "away_team_goals": "0",
+        }
+        rows.append((order, *cells.values(), None))
+    built = model.normalize(spark.createDataFrame(rows, STAGING_DDL))
+    found = built.matches.join(built.venues, "venue_id").join(built.cities, "city_id").select("match_id", "venue", "city")
+    assert sorted(map(tuple, found.collect())) == [(1, "Park", "X"), (2, "Park", "Y"), (3, "Park", "X")]

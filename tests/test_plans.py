@@ -82,3 +82,7 @@ def test_venues_of_one_name_are_told_apart_by_city(spark):
     built = model.normalize(spark.createDataFrame(rows, STAGING_DDL))
     found = built.matches.join(built.venues, "venue_id").join(built.cities, "city_id").select("match_id", "venue", "city")
     assert sorted(map(tuple, found.collect())) == [(1, "Park", "X"), (2, "Park", "Y"), (3, "Park", "X")]
+
+
+def test_duplicate_report_moves_short_hashes(spark, tables_small):
+    assert "substring(unhex(sha2(" in plan_text(jobs.duplicate_match_report(spark, tables_small))

@@ -67,12 +67,13 @@ def duplicate_match_report(raw: DataFrame) -> DataFrame:
 
     A version is known by a hash of its trimmed cells, so rows are counted without
     moving their text. Each cell enters with its length, and NULL without one.
+    Half of a SHA-256 hash tells versions apart, and nearly every row moves one.
     """
     cells = [trim_spaces(c) for c in RAW_TEXT_COLUMNS]
     version = F.concat(*[F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in cells])
     per_version = (
         raw.filter(not_blank("match_id"))
-        .groupBy(int_prefix("match_id").alias("match_id"), F.unhex(F.sha2(version, 256)).alias("version"))
+        .groupBy(int_prefix("match_id").alias("match_id"), F.substring(F.unhex(F.sha2(version, 256)), 1, 16).alias("version"))
         .agg(F.count(F.lit(1)).alias("n"), F.min("source_order").alias("first_source_order"))
     )
     return (

@@ -53,6 +53,14 @@ def test_a_batch_stored_twice_counts_once(spark, scratch):
     assert sorted(r.id for r in streams.stored_batches(spark, path, "id bigint").collect()) == [0, 0, 1, 1, 2]
 
 
+def test_batches_stored_side_by_side_are_still_read(spark, scratch):
+    """State folders may hold batches whose files lie beside the folders of later ones."""
+    path = f"{scratch}/{uuid.uuid4().hex}"
+    spark.range(3).selectExpr("id", "0L AS batch_id", "'2026' AS attempt").write.parquet(path)
+    streams.store_batch(spark.range(5, 7), 1, path)
+    assert sorted(r.id for r in streams.stored_batches(spark, path, "id bigint").collect()) == [0, 1, 2, 5, 6]
+
+
 def test_rows_of_a_large_batch_stay_in_many_tasks(spark, scratch):
     path = f"{scratch}/large-batch"
     streams.store_batch(spark.range(0, 4000, numPartitions=4), 0, path)

@@ -12,6 +12,7 @@ from conftest import spark_rows
 from pyspark.sql import functions as F
 
 from touchline.operators.checks import count_orphans
+from touchline.operators.keys import mark_members
 from touchline.plans import match_details, reports
 from touchline.plans.republish import compare_models
 from touchline.plans.schema import CSV_HEADERS, FOREIGN_KEYS, RAW_TEXT_COLUMNS, STAGING_DDL, TABLE_DDL, Model
@@ -194,3 +195,14 @@ def test_csv_files_with_fewer_fields_do_not_narrow_the_others(spark, tmp_path):
     (tmp_path / "c.csv").write_text('City\nBern\n')
     got = read_raw_csv(spark, str(tmp_path)).orderBy("source_order").select("source_order", "year", "stage", "city").collect()
     assert [tuple(r) for r in got] == [(1, "1930", "Final", None), (2, "1934", "Group 1", "Rome, Italy"), (3, None, None, "Bern")]
+
+
+def test_matches_that_come_once_stay_out_of_the_shuffle(spark):
+    ids = spark.range(5_000).select("id")
+    members = ids.filter("id % 50 = 0")
+    marked = {r.id: r.again for r in mark_members(ids, F.col("id"), members, "again").collect()}
+    assert len(marked) == 5_000
+    assert all(marked[i] for i in range(0, 5_000, 50))
+    assert sum(marked.values()) < 1_000
+    assert all(r.again for r in mark_members(members, F.col("id"), members, "again", most_bits=8).collect())
+    assert not any(r.again for r in mark_members(ids, F.col("id"), members.limit(0), "again").collect())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline import jobs
 from touchline.plans.schema import STAGING_DDL
+from touchline.sources.tables import write_table
 from touchline.streaming import arrivals
 from touchline.streaming import matches as streams
 
@@ -128,3 +129,8 @@ def test_extreme_cells_stop_nothing(spark, tables_small, scratch):
     matches = {r.table_name: r.row_count for r in jobs.table_row_counts(spark, folder).collect()}["matches"]
     assert matches + jobs.rejected_rows(spark, folder).count() == rows.count()
     assert jobs.stream_new_matches(spark, folder).filter("match_id IS NULL").count() == 0
+
+
+def test_stored_tables_are_packed_tightly(spark, tmp_path):
+    write_table(spark.range(10), str(tmp_path / "numbers"))
+    assert list((tmp_path / "numbers").glob("*.zstd.parquet"))

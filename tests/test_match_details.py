@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.operators.checks import count_orphans
 from touchline.operators.keys import mark_members
 from touchline.plans import match_details, reports
+from touchline.plans.model import usable_rows
 from touchline.plans.republish import compare_models
 from touchline.plans.schema import CSV_HEADERS, FOREIGN_KEYS, RAW_TEXT_COLUMNS, STAGING_DDL, TABLE_DDL, Model
 from touchline.sources.staging import read_raw_csv
@@ -206,3 +207,10 @@ def test_matches_that_come_once_stay_out_of_the_shuffle(spark):
     assert sum(marked.values()) < 1_000
     assert all(r.again for r in mark_members(members, F.col("id"), members, "again", most_bits=8).collect())
     assert not any(r.again for r in mark_members(ids, F.col("id"), members.limit(0), "again").collect())
+
+
+def test_rows_that_repeat_a_match_are_told_from_its_first(spark):
+    rows = [(i, i, None) for i in range(1, 200)] + [(7, 300, None), (7, 301, None), (9, 302, None), (500, 303, "null_goals")]
+    first, repeated = usable_rows(spark.createDataFrame(rows, "match_id bigint, source_order bigint, reason string"))
+    assert sorted((r.match_id, r.source_order) for r in first.collect()) == [(i, i) for i in range(1, 200)]
+    assert sorted((r.match_id, r.source_order) for r in repeated.collect()) == [(7, 300), (7, 301), (9, 302)]

@@ -122,6 +122,21 @@ def test_final_places_follow_stage_then_record(spark):
     }
 
 
+def test_final_places_bring_only_deciding_matches_to_their_winners(spark):
+    stages = [(1, "Final"), (2, "Group A")]
+    stage_at = [f.name for f in _model(spark).matches.schema].index("stage_id")
+    matches = []
+    for number in range(1, 201):
+        match = list(_match(number, 1, 2, (1, 0)))
+        match[stage_at] = 1 if number == 1 else 2
+        matches.append(tuple(match))
+    model = _model(spark, matches=matches, stages=stages, editions=[(1, 1998)], teams=[(1, "A", None), (2, "B", None)])
+    plan = reports.edition_final_ranking(model)._jdf.queryExecution().optimizedPlan().toString()
+    # A join that keeps matches without a winner would have to move all of them.
+    assert not [line for line in plan.splitlines() if "LeftOuter" in line and "match_id" in line]
+    assert [r.finish for r in reports.edition_final_ranking(model).orderBy("place").collect()] == ["champion", "runner-up"]
+
+
 def test_rest_counts_from_the_previous_kickoff_of_the_edition(spark):
     model = _model(
         spark,

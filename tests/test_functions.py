@@ -111,3 +111,15 @@ def test_longest_runs_stitch_across_many_partitions_for_a_hot_key(spark):
                 best, out = length, (length, start, i)
         want[key] = out
     assert got == want
+
+
+def test_longest_runs_use_more_partitions_for_more_rows(spark, monkeypatch):
+    from touchline.operators import runs
+
+    monkeypatch.setattr(runs, "ROWS_PER_TASK", 10)
+    df = spark.range(500).selectExpr("id % 2 AS k", "id", "id = 250 AS brk")
+    found = runs.longest_runs(df, "k", ["id"], "brk", "id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "rangepartitioning" in line or "hashpartitioning(_run_part" in line]
+    assert len(dealt) >= 2 and all(", 51)" in line for line in dealt)
+    assert {tuple(r) for r in found.collect()} == {(0, 125, 0, 248), (1, 250, 1, 499)}
